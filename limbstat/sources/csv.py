@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Quoted fields may contain doubled quotes, commas and line breaks.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "mode": "FAILFAST", "encoding": "UTF-8", "inferSchema": "false",
+               "mode": "PERMISSIVE", "encoding": "UTF-8", "inferSchema": "false",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
