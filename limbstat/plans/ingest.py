@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbstat.operators import ingest
+from limbstat.schemas import CRM, CRM_COLUMNS, SIGNAL_COLUMNS, SIGNALS
+from limbstat.session import cut_lineage
 from limbstat.sources import insert_script
-from limbstat.schemas import CRM_COLUMNS, SIGNAL_COLUMNS
+from limbstat.sources.csv import read_csv_files
+from limbstat.sources.tables import append_table, ensure_table, read_stored
 from limbstat.tables import read_table
 
 
@@ -178,11 +181,8 @@ def load_crm_files(spark: SparkSession, paths: list[str], table_path: str) -> Da
     The table is created when missing and existing rows are kept. Files are
     read by header name; a file with any malformed id or age adds nothing.
     Returns the rejected files with their number of problems."""
-    from limbstat.schemas import CRM
-    from limbstat.sources.csv import read_csv_files
-    from limbstat.sources.tables import append_table, ensure_table
     lines = read_csv_files(spark, paths, CRM_COLUMNS).withColumnRenamed("line_order", "feed_row_id")
-    lines = cut_lineage_lines(lines)
+    lines = cut_lineage(lines)
     ensure_table(spark, table_path, CRM)
     append_table(ingest.load_crm_lines(lines).select(*CRM_COLUMNS), table_path)
     return ingest.rejected_files(ingest.crm_problems(lines))
@@ -191,19 +191,11 @@ def load_crm_files(spark: SparkSession, paths: list[str], table_path: str) -> Da
 def load_telemetry_files(spark: SparkSession, paths: list[str], table_path: str) -> DataFrame:
     """Append telemetry CSV files to the signal table at ``table_path`` with new
     serial ids after the table's largest id. Returns the rejected files."""
-    from limbstat.schemas import SIGNALS
-    from limbstat.sources.csv import read_csv_files
-    from limbstat.sources.tables import append_table, ensure_table, read_stored
     lines = read_csv_files(spark, paths, SIGNAL_COLUMNS).withColumnRenamed("line_order", "feed_row_id")
-    lines = cut_lineage_lines(lines)
+    lines = cut_lineage(lines)
     ensure_table(spark, table_path, SIGNALS)
     last = read_stored(spark, table_path, SIGNALS).agg(F.max("id")).first()[0] or 0
     loaded = ingest.load_signal_lines(lines, int(last))
     append_table(loaded.select("id", *SIGNAL_COLUMNS), table_path)
     return ingest.rejected_files(ingest.signal_problems(lines))
 
-
-def cut_lineage_lines(lines: DataFrame) -> DataFrame:
-    """Pin the read lines (and their file positions) before they are used twice."""
-    from limbstat.session import cut_lineage
-    return cut_lineage(lines)
