@@ -278,3 +278,20 @@ def test_same_day_requests_generate_then_hit(spark):
 
 def test_data_folder_variable_is_set():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_second_serving_run_is_all_cache(spark, sf001, tmp_path):
+    from limbstat.plans.reports import report_mart
+    requests = spark.read.parquet(f"{sf001}/report_requests.parquet")
+    mart = report_mart(spark, sf001)
+    store = str(tmp_path / "reports")
+    first = reports.serve_and_store(requests, store, mart, dt.datetime(2025, 1, 20))
+    assert first.where("source = 'generated'").count() > 0
+    second = reports.serve_and_store(requests, store, mart, dt.datetime(2025, 1, 21))
+    assert second.where("source = 'generated'").count() == 0
+    assert second.count() == first.count()
+    stored = spark.read.parquet(store)
+    assert stored.count() == stored.select("cache_key").distinct().count()
+    back = reports.document_rows(stored.select("cache_key", "body", "stored_at"))
+    served = first.where("source = 'generated'").select(F.sum(F.size("reports"))).first()[0]
+    assert back.count() == served
