@@ -5,8 +5,8 @@ Both use Spark's stateful streaming aggregation without a watermark, so a
 late reading still updates its group and nothing is dropped; the state lives
 in the checkpoint and survives restarts. The query runs in update mode: each
 micro-batch emits the full current value of every group it touched, which
-is written under the batch id (replays overwrite), and readers take each
-group's value from the newest batch that emitted it."""
+is folded into the stored group values as a new version under the batch id
+(replays rebuild the same version), and readers use the newest version."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from limbstat.functions.numeric import exact_mean
 from limbstat.operators import mart as mart_ops
 from limbstat.operators.activity import exact_double_mean
 from limbstat.schemas import MART_COLUMNS, MART_KEYS, SIGNAL_METRICS
-from limbstat.streaming.store import write_batch
+from limbstat.streaming.store import batch_path, list_children, write_batch
 
 WINDOW_KEYS = ["window_start", "prosthesis_type", "muscle_group"]
 
@@ -31,13 +31,35 @@ def _published(store: str) -> str:
     return f"{store.rstrip('/')}/published"
 
 
-def _newest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Each group's value from the newest batch that emitted it (a map-side
-    combined max over (batch_id, values))."""
-    rows = spark.read.parquet(path)
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    best = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_v"))
-    return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def _state_version(spark: SparkSession, store: str, before: int | None = None) -> str | None:
+    """The newest folder of group values written by a batch before ``before``."""
+    ids = [int(name.split("=", 1)[1]) for name in list_children(spark, _groups(store), "batch_id=")]
+    ids = [i for i in ids if before is None or i < before]
+    return batch_path(_groups(store), max(ids)) if ids else None
+
+
+def fold_batch(batch: DataFrame, batch_id: int, store: str, keys: list[str]) -> None:
+    """Fold one micro-batch of updated groups into the stored group values.
+
+    The previous version (the newest written by an earlier batch) and the
+    batch's rows are merged, the batch winning for the groups it updated, and
+    the result is written as this batch's version. Readers use only the newest
+    version, so reading cost stays the size of the groups, not of the history,
+    and a replayed batch rebuilds the same version from the same inputs."""
+    spark = batch.sparkSession
+    tagged = batch.withColumn("_rank", F.lit(1))
+    previous = _state_version(spark, store, before=batch_id)
+    if previous is not None:
+        old = spark.read.parquet(previous).select(*batch.columns).withColumn("_rank", F.lit(0))
+        tagged = old.unionByName(tagged)
+    values = [c for c in batch.columns if c not in keys]
+    best = tagged.groupBy(*keys).agg(F.max(F.struct("_rank", *values)).alias("_v"))
+    write_batch(best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]),
+                _groups(store), batch_id)
+
+
+def _newest(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.parquet(_state_version(spark, store))
 
 
 # --- the signal mart ----------------------------------------------------------
@@ -50,7 +72,7 @@ def start_mart_stream(readings: DataFrame, crm: DataFrame, store: str, checkpoin
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, _groups(store), batch_id)
+        fold_batch(batch, batch_id, store, MART_KEYS)
         write_batch(current_mart(spark, store, crm), _published(store), batch_id)
 
     return (sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -59,7 +81,7 @@ def start_mart_stream(readings: DataFrame, crm: DataFrame, store: str, checkpoin
 
 def current_mart(spark: SparkSession, store: str, crm: DataFrame) -> DataFrame:
     """The mart over every reading seen so far."""
-    groups = _newest(spark, _groups(store), MART_KEYS)
+    groups = _newest(spark, store)
     averaged = groups.select(*MART_KEYS, *[exact_mean(f"sum_{m}", f"n_{m}").alias(f"avg_{m}")
                                            for m in SIGNAL_METRICS], "last_signal_time")
     identity = mart_ops.customer_identity(crm)
@@ -93,12 +115,12 @@ def start_hourly_windows(readings: DataFrame, store: str, checkpoint: str,
     flat = windows.select(F.col("w.start").alias("window_start"), "prosthesis_type",
                           "muscle_group", "readings", "sum_amp", "n_amp", "max_signal_frequency")
     return (flat.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: write_batch(df, _groups(store), batch_id))
+            .foreachBatch(lambda df, batch_id: fold_batch(df, batch_id, store, WINDOW_KEYS))
             .trigger(availableNow=available_now).start())
 
 
 def read_hourly_windows(spark: SparkSession, store: str) -> DataFrame:
-    rows = _newest(spark, _groups(store), WINDOW_KEYS)
+    rows = _newest(spark, store)
     return rows.select(*WINDOW_KEYS, "readings",
                        exact_double_mean(F.col("sum_amp"), F.col("n_amp")).alias("avg_signal_amplitude"),
                        "max_signal_frequency")
