@@ -90,14 +90,18 @@ def envelopes_to_replica(spark: SparkSession, root: str) -> DataFrame:
     return cdc.latest_per_month(decoded, "env_offset")
 
 
+def _epoch_ms_utc(t: dt.datetime) -> int:
+    """Epoch milliseconds of a zone-less time read as UTC."""
+    return int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
 def _snapshots(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int, int]:
     snaps = read_table(spark, root, "crm_snapshots")
     bounds = snaps.agg(F.min("taken_at").alias("lo"), F.max("taken_at").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     first = snaps.where(F.col("taken_at") == F.lit(lo)).select(*CRM_COLUMNS)
     second = snaps.where(F.col("taken_at") == F.lit(hi)).select(*CRM_COLUMNS)
-    to_ms = lambda t: int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    return first, second, to_ms(lo), to_ms(hi)
+    return first, second, _epoch_ms_utc(lo), _epoch_ms_utc(hi)
 
 
 def capture_crm_changes(spark: SparkSession, root: str) -> DataFrame:
