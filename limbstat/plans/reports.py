@@ -53,7 +53,8 @@ def report_positions(spark: SparkSession, root: str) -> DataFrame:
 def report_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Report rows per requested email."""
     requests = read_table(spark, root, "report_requests", ["email"])
-    return rep.report_row_counts(requests, report_mart(spark, root))
+    # Counting rows per email needs no serial ids, so the mart is not numbered.
+    return rep.report_row_counts(requests, build_signal_mart(spark, root).select("email"))
 
 
 def report_cache_lookup(spark: SparkSession, root: str) -> DataFrame:
