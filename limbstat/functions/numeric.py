@@ -29,12 +29,17 @@ def exact_mean(total: Column | str, count: Column | str,
     The sum is divided as a decimal so no binary float ever holds the value;
     the quotient carries 18 or more fraction digits, far more than the
     rounding needs, and the final cast rounds half up (away from zero).
-    A result too large for ``result_type`` fails the job under ANSI mode.
-    NULL when the count is zero.
+    A mean that does not fit ``result_type`` fails the job, whatever the
+    session's ANSI setting. NULL when the count is zero.
     """
     total, count = as_column(total), as_column(count)
+    precision, scale = (int(x) for x in result_type[result_type.index("(") + 1:-1].split(","))
     quotient = total / count.cast("decimal(19,0)")
-    return F.when(count > 0, quotient.cast(result_type))
+    # The smallest magnitude that rounds to more than the type can hold.
+    limit = F.lit(f"{10 ** (precision - scale) - 1}.{'9' * scale}5").cast(f"decimal({precision + 1},{scale + 1})")
+    checked = F.when(F.abs(quotient) < limit, quotient.cast(result_type)).otherwise(
+        F.raise_error(F.lit(f"mean does not fit {result_type}")).cast(result_type))
+    return F.when(count > 0, checked)
 
 
 def parse_int32_strict(text: Column | str) -> Column:
