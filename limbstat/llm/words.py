@@ -70,7 +70,7 @@ class Words(NamedTuple):
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and the n + 1 borders of its rows."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     borders = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset: texts.offset + len(texts) + 1]
     if not len(texts) or borders[-1] == borders[0]:
         return np.zeros(0, dtype=np.uint8), np.zeros(len(texts) + 1, dtype=np.int64)
@@ -78,11 +78,16 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, borders - borders[0]
 
 
+def lower_bytes(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
 def find_words(texts: pa.Array, lower: bool = False) -> Words:
     """Split texts into words; a null text has none. ``lower`` maps A-Z to a-z."""
     data, borders = text_buffer(texts)
     if lower:
-        data = _LOWER[data]
+        data = lower_bytes(data)
     inside = _IS_WORD[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
