@@ -83,12 +83,14 @@ def lower_bytes(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split texts into words; a null text has none. ``lower`` maps A-Z to a-z."""
+def find_words(texts: pa.Array, lower: bool = False, inside_word: np.ndarray = _IS_WORD) -> Words:
+    """Split texts into words; a null text has none. ``lower`` maps A-Z to a-z.
+
+    ``inside_word`` tells for each of the 256 bytes whether it belongs to words."""
     data, borders = text_buffer(texts)
     if lower:
         data = lower_bytes(data)
-    inside = _IS_WORD[data]
+    inside = inside_word[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
@@ -99,8 +101,13 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, borders))
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """The random values of bytes from which range hashes of text are made."""
+    return _BYTE_VALUES[data]
+
+
 def word_hashes(words: Words) -> np.ndarray:
-    return range_hashes(_BYTE_VALUES[words.data], words.starts, words.ends)
+    return range_hashes(byte_values(words.data), words.starts, words.ends)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
