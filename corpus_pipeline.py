@@ -32,10 +32,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of similar ones."""
-    kept = (jaccard_join.jaccard_components(docs).where("doc_id = component_id")
-            .select("doc_id").distinct())
-    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest doc_id of each group of similar ones.
+
+    Rows that share a doc_id stay or go together; rows without one stay."""
+    others = (jaccard_join.jaccard_components(docs).where("doc_id <> component_id")
+              .select("doc_id").distinct())
+    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
