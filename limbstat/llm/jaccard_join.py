@@ -5,8 +5,8 @@ reaches a threshold. The join is exact:
 
 1. Documents with equal sets form one class; only classes are compared.
 2. Shingles have one fixed order, rare before frequent. Two similar sets must
-   share a shingle among the first ones of both (the prefix rule), and only
-   prefix shingles held by several classes lead to comparisons.
+   share several shingles among the first ones of both (the prefix rule), and
+   only prefix shingles held by several classes lead to comparisons.
 3. All classes that share such a shingle meet at the smallest of them. Each
    meeting is searched with a signature tree: nodes hold the OR of their
    members' bitmaps and the range of their set sizes, and a pair of nodes is
@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limbstat.llm import words
@@ -33,6 +33,10 @@ COUNT_CELL_BITS = 18
 # Shingles that one search holds at most, unless a single pair of sets has more.
 MEETING_SHINGLES = 400_000
 LEAF_SIZE = 32
+# Prefixes are longer than one shared shingle needs by the set's size over this.
+EXTRA_PREFIX = 25
+# Low bits of shingles that are left out where they only lead to comparisons.
+SPARED_BITS = 16
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -71,22 +75,43 @@ def _shingle_counts(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def _prefixes(documents: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """The shingles of each set of which a similar set must share at least one."""
+    """The first shingles of each set. Of n of them, a similar set of m shingles
+    has at least 1 + min(n, m) // EXTRA_PREFIX among its own first ones."""
     def select(batches):
         for batch in words.steps(batches):
             tokens, ids = [], []
             for shingles in words.shingle_sets(batch.column("text"), size):
-                keep = len(shingles) + 1 - -(-percent * len(shingles) // 100)
+                keep = len(shingles) + 1 - -(-percent * len(shingles) // 100) + len(shingles) // EXTRA_PREFIX
                 if len(shingles):
                     order = np.argsort(counts[_cells(shingles)], kind="stable")
-                    tokens.append(shingles[order[:keep]])
-                    ids.append(np.full(keep, _set_id(shingles)))
+                    tokens.append(shingles[order[:keep]] >> np.uint64(SPARED_BITS))
+                    ids.append(np.full(len(tokens[-1]), _set_id(shingles)))
             if tokens:
                 yield pa.record_batch({"token": words.as_long(np.concatenate(tokens)),
                                        "set_id": pa.array(np.concatenate(ids))})
     return documents.select("text").mapInArrow(select, "token long, set_id long")
 
 
+def _meetings(prefixes: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Where each set meets those that may be similar: at the smallest set that
+    has one of its prefix shingles.
+
+    Two similar sets share more than ``spare`` prefix shingles, for the
+    ``spare`` of either. So a set that shares fewer with all others together
+    meets none, and each set may leave out meetings that stand for up to half
+    of ``spare`` shingles: one that both still attend remains."""
+    leaders = (prefixes.groupBy("token").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("_last"))
+               .where("leader <> _last").select("token", "leader"))
+    own = Window.partitionBy("set_id")
+    spare = F.floor(F.ceil(F.col("n_shingles") * percent / 100) / EXTRA_PREFIX)
+    return (prefixes.join(leaders, "token").groupBy("set_id", "leader").agg(F.count(F.lit(1)).alias("_shared"))
+            .join(classes.select("set_id", "n_shingles"), "set_id")
+            .withColumn("_sum", F.sum("_shared").over(own.orderBy("_shared", "leader")))
+            .withColumn("_total", F.sum("_shared").over(own))
+            .where((F.col("_total") > spare) & (F.col("_sum") > F.floor(spare / 2)))
+            .select("set_id", "leader"))
+
+
 class Node(NamedTuple):
     """Rows low to high of the sorted sets, with what bounds their overlap."""
 
@@ -217,9 +242,7 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 75) -
     classes = (sized.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
     prefixes = _prefixes(documents, size, percent, _shingle_counts(documents, size))
-    leaders = (prefixes.groupBy("token").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("_last"))
-               .where("leader <> _last").select("token", "leader"))
-    meetings = cut_lineage(prefixes.join(leaders, "token").select("set_id", "leader").distinct())
+    meetings = cut_lineage(_meetings(prefixes, classes, percent))
     components = connected_components(_links(documents, classes, meetings, size, percent))
     named = (classes.join(components, F.col("doc_id") == F.col("node"), "left")
              .select("set_id", F.coalesce("component", "doc_id").alias("_component")))
