@@ -120,19 +120,21 @@ def fit_logistic(rows: list[np.ndarray], swapped: list[np.ndarray], labels: np.n
     return ToxicityModel(full, bias)
 
 
-def learn_toxicity(labelled: DataFrame, fairness: float = 1.0, texts: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Fit on up to ``texts`` rows of each label of (``doc_id``, ``text``, ``toxic``),
-    taken in the order of a hash of their ids. Rows without a label are left out.
-
-    The intercept is moved to the share of toxic rows among all labelled ones.
-    With rows of one label only, every text gets that share as its score."""
-    labelled = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    totals = dict(labelled.groupBy("toxic").count().collect())
-    if len(totals) < 2:
-        odds = np.log((totals.get(1, 0) + 0.5) / (totals.get(0, 0) + 0.5))
-        return ToxicityModel(np.zeros(1 << CELL_BITS, dtype=np.float32), float(odds))
-    sampled = [labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
+def learn_toxicity(documents: DataFrame, labels: DataFrame, fairness: float = 1.0,
+                   texts: int = TRAINING_TEXTS) -> ToxicityModel:
+    """Fit on the documents of up to ``texts`` rows of each label of
+    (``doc_id``, ``toxic``), taken in the order of a hash of their ids.
+
+    Other labels than 0 and 1 are left out. The intercept is moved to the share
+    of toxic rows among all labels. With one label only, or without texts for
+    one, every text gets that share as its score."""
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    totals = dict(labels.groupBy("toxic").count().collect())
+    odds = float(np.log((totals.get(1, 0) + 0.5) / (totals.get(0, 0) + 0.5)))
+    sampled = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
                for label in (0, 1)]
+    # At most two times ``texts`` ids, so that only their documents leave the scan.
+    chosen = documents.join(F.broadcast(sampled[0].unionAll(sampled[1])), "doc_id").select("text", "toxic")
 
     def read(batches):
         for batch in words.steps(batches):
@@ -141,12 +143,14 @@ def learn_toxicity(labelled: DataFrame, fairness: float = 1.0, texts: int = TRAI
             yield pa.record_batch({"toxic": batch.column("toxic"), "cells": pack(_features(batch.column("text"))),
                                    "swapped": pack(_features(swapped))})
 
-    rows = sampled[0].unionAll(sampled[1]).mapInArrow(read, "toxic int, cells binary, swapped binary").toArrow()
+    rows = chosen.mapInArrow(read, "toxic int, cells binary, swapped binary").toArrow()
     sets = lambda name: [np.frombuffer(v.as_py(), dtype=np.int32) for v in rows[name]]
     labels = rows["toxic"].to_numpy()
+    toxic = int(labels.sum())
+    if toxic in (0, len(labels)):
+        return ToxicityModel(np.zeros(1 << CELL_BITS, dtype=np.float32), odds)
     model = fit_logistic(sets("cells"), sets("swapped"), labels, fairness)
-    moved = np.log(totals[1] / totals[0]) - np.log(labels.sum() / (len(labels) - labels.sum()))
-    return ToxicityModel(model.weights, model.intercept + float(moved))
+    return ToxicityModel(model.weights, model.intercept + odds - float(np.log(toxic / (len(labels) - toxic))))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -171,5 +175,5 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "toxic"])
     held_out = in_fold("doc_id", 5, 0)
-    model = learn_toxicity(documents.join(labels.where(~held_out), "doc_id"))
+    model = learn_toxicity(documents, labels.where(~held_out))
     return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
