@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,8 +28,9 @@ class LanguageModel(NamedTuple):
     priors: np.ndarray
 
 
-def _ngram_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash cells of all character n-grams (A-Z lower-cased) and their row numbers.
+def _ngram_cells(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hash cells of all character n-grams (A-Z lower-cased) and their row
+    numbers, one size after the other.
 
     Characters are read from the UTF-8 bytes: the bytes of one are folded into
     one number. N-grams across the border of two rows are left out."""
@@ -41,18 +43,14 @@ def _ngram_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         longer = np.flatnonzero(widths > k)
         codes[longer] = codes[longer] * np.uint32(257) + data[heads[longer] + k]
     row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(heads, borders)))
-    cells, rows, value = [], [], np.zeros(len(codes), dtype=np.uint32)
+    value = np.zeros(len(codes), dtype=np.uint32)
     for size in SIZES:
         if len(codes) < size:
             break
         value = value[: len(codes) - size + 1] * np.uint32(0x01000193) + codes[size - 1:]
         spread = (value + np.uint32(size)) * np.uint32(0x9E3779B1)
         inside = row[size - 1:] == row[: len(codes) - size + 1]
-        cells.append((spread >> np.uint32(32 - CELL_BITS))[inside])
-        rows.append(row[size - 1:][inside])
-    if not cells:
-        return np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
-    return np.concatenate(cells), np.concatenate(rows)
+        yield (spread >> np.uint32(32 - CELL_BITS))[inside], row[size - 1:][inside]
 
 
 def learn_languages(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
@@ -64,11 +62,12 @@ def learn_languages(labelled: DataFrame, smoothing: float = 0.5) -> LanguageMode
         sums: dict[str, np.ndarray] = {}
         rows: dict[str, int] = {}
         for batch in words.steps(batches):
-            cells, row = _ngram_cells(batch.column("text"))
             names = batch.column("lang").dictionary_encode()
             code = names.indices.to_numpy(zero_copy_only=False)
             size = 1 << CELL_BITS
-            found = np.bincount(code[row].astype(np.int64) * size + cells, minlength=len(names.dictionary) * size)
+            found = sum(np.bincount(code[row].astype(np.int64) * size + cells, minlength=len(names.dictionary) * size)
+                        for cells, row in _ngram_cells(batch.column("text")))
+            found = found if np.ndim(found) else np.zeros(len(names.dictionary) * size, dtype=np.int64)
             for i, name in enumerate(names.dictionary.to_pylist()):
                 sums[name] = sums.get(name, 0) + found[i * size: (i + 1) * size]
                 rows[name] = rows.get(name, 0) + int((code == i).sum())
@@ -104,9 +103,10 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         languages, logs, priors = shared.value
         for batch in words.steps(batches):
             texts = batch.column("text")
-            cells, row = _ngram_cells(texts)
-            total = np.stack([np.bincount(row, weights=logs[cells, k], minlength=len(texts)) + priors[k]
-                              for k in range(len(languages))] or [np.zeros(len(texts))], axis=1)
+            total = np.tile(priors if languages else np.zeros(1), (len(texts), 1))
+            for cells, row in _ngram_cells(texts):
+                for k in range(len(languages)):
+                    total[:, k] += np.bincount(row, weights=logs[cells, k], minlength=len(texts))
             best = total.argmax(axis=1)
             score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
             known = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)

@@ -23,7 +23,7 @@ from limbstat.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 # Words whose ids a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_000_000
 # Examples that wait for a place, and how many stay for the next ones.
 WAITING, STAYING = 1536, 512
 # The shortest piece that is cut off an example to fill a sequence.

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text that one vectorised step holds; a longer text is one step.
-STEP_BYTES = 2_000_000
+STEP_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _IS_WORD = np.ones(256, dtype=bool)
