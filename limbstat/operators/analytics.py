@@ -6,9 +6,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from limbstat.operators.components import connected_components
 from limbstat.session import cut_lineage
 
 
@@ -59,36 +61,17 @@ def _star_edges(crm: DataFrame, key: str) -> DataFrame:
             .select(F.col("id").alias("src"), F.col("anchor").alias("dst")))
 
 
-def linked_entities(crm: DataFrame, keys=("email", "phone"), max_rounds: int = 100) -> DataFrame:
+def linked_entities(crm: DataFrame, keys=("email", "phone")) -> DataFrame:
     """Connected components of ids linked by shared keys: the smallest id of
-    the component and its size, for every non-NULL id.
-
-    Minimum-label propagation with pointer jumping: each round every id takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Each round's labels are checkpointed, and the loop stops when no
-    label changes (a count on the driver, never the labels themselves)."""
+    the component and its size, for every non-NULL id."""
     nodes = crm.where(F.col("id").isNotNull()).select("id").distinct()
     edges = None
     for key in keys:
         e = _star_edges(crm, key)
         edges = e if edges is None else edges.unionByName(e)
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = cut_lineage(both)
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["dst"] == labels["id"]).select(
-            F.col("src").alias("id"), F.col("label"))
-        best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        best = cut_lineage(best)
-        jump = best.select(F.col("id").alias("_via"), F.col("label").alias("_via_label"))
-        hop = best.join(jump, best["label"] == jump["_via"]) \
-            .select("id", F.least(F.col("label"), F.col("_via_label")).alias("label"))
-        hop = cut_lineage(hop)
-        old = labels.select("id", F.col("label").alias("_old"))
-        changed = hop.join(old, "id").where(F.col("label") != F.col("_old")).count()
-        labels = hop
-        if changed == 0:
-            break
+    components = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    labels = (nodes.join(components, nodes["id"] == components["node"], "left")
+              .select("id", F.coalesce("component", "id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("entity_id"), "size")
 
@@ -108,15 +91,17 @@ def _numeric_features(df: DataFrame) -> DataFrame:
 
 
 def muscle_group_model(train: DataFrame, num_trees: int = 20, max_depth: int = 10, seed: int = 7):
-    """A random forest predicting the muscle group from prosthesis type and signal values."""
-    type_index = StringIndexer(inputCol="_type", outputCol="_type_ix", handleInvalid="keep")
+    """A random forest predicting the muscle group from prosthesis type and signal values.
+
+    Every prosthesis type needs a bin of its own, so bins follow their number."""
+    prepared = _numeric_features(train.withColumn("_type", F.coalesce("prosthesis_type", F.lit("\u0000"))))
+    type_index = StringIndexer(inputCol="_type", outputCol="_type_ix", handleInvalid="keep").fit(prepared)
     label_index = StringIndexer(inputCol="muscle_group", outputCol="_label", handleInvalid="error")
     features = ["_type_ix"] + [f"_f_{c}" for c in FEATURE_NUMBERS] + [f"_m_{c}" for c in FEATURE_NUMBERS]
     assemble = VectorAssembler(inputCols=features, outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=num_trees,
-                                    maxDepth=max_depth, maxBins=32, seed=seed, subsamplingRate=0.5,
+                                    maxDepth=max_depth, maxBins=max(32, len(type_index.labels) + 1), seed=seed, subsamplingRate=0.5,
                                     predictionCol="_prediction")
-    prepared = _numeric_features(train.withColumn("_type", F.coalesce("prosthesis_type", F.lit("\u0000"))))
     pipeline = Pipeline(stages=[type_index, label_index, assemble, forest])
     return pipeline.fit(prepared)
 
@@ -162,43 +147,39 @@ def anomaly_scores(readings: DataFrame, threshold: float = 5.0, accuracy: int =
                          score.alias("anomaly_score"), (score > threshold).alias("is_anomaly"))
 
 
-def user_profiles(readings: DataFrame, groups: list[str]) -> DataFrame:
+def user_profiles(readings: DataFrame, width: int = 64) -> DataFrame:
     """Per user: share of readings and mean amplitude and frequency in each of
-    ``groups`` (0 where the user has none), in one aggregation."""
-    rows = readings.where(F.col("user_id").isNotNull())
-    aggs = [F.count(F.lit(1)).alias("_total")]
-    for i, g in enumerate(groups):
-        hit = F.col("muscle_group") == F.lit(g)
-        aggs += [F.count(F.when(hit, 1)).alias(f"_n{i}"),
-                 F.avg(F.when(hit, F.col("signal_amplitude").cast("double"))).alias(f"_a{i}"),
-                 F.avg(F.when(hit, F.col("signal_frequency").cast("double"))).alias(f"_f{i}")]
-    per_user = rows.groupBy("user_id").agg(*aggs)
-    cols = []
-    for i in range(len(groups)):
-        cols += [(F.col(f"_n{i}") / F.col("_total")).alias(f"share_{i}"),
-                 F.coalesce(F.col(f"_a{i}"), F.lit(0.0)).alias(f"amplitude_{i}"),
-                 F.coalesce(F.col(f"_f{i}"), F.lit(0.0)).alias(f"frequency_{i}")]
-    return per_user.select("user_id", *cols)
-
-
-def cluster_users(readings: DataFrame, k: int = 6, max_groups: int = 24, seed: int = 11,
-                  max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
+    ``width`` cells, to which all muscle groups are dealt by hash; 0 where the
+    user has none."""
+    cells = (readings.where(F.col("user_id").isNotNull())
+             .groupBy("user_id", F.pmod(F.xxhash64("muscle_group"), F.lit(width)).cast("int").alias("cell"))
+             .agg(F.count(F.lit(1)).cast("double").alias("n"),
+                  F.count("muscle_group").cast("double").alias("named"),
+                  F.coalesce(F.avg(F.col("signal_amplitude").cast("double")), F.lit(0.0)).alias("amplitude"),
+                  F.coalesce(F.avg(F.col("signal_frequency").cast("double")), F.lit(0.0)).alias("frequency")))
+    users = cells.groupBy("user_id").agg(
+        F.sum("n").alias("total"),
+        F.map_from_entries(F.collect_list(F.when(F.col("named") > 0, F.struct(
+            "cell", F.array("named", "amplitude", "frequency"))))).alias("cells"))
+    none = F.array(*[F.lit(0.0)] * 3)
+    profile = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.transform(
+        F.coalesce(F.try_element_at("cells", i), none), lambda x, k: F.when(k == 0, x / F.col("total")).otherwise(x))))
+    return users.select("user_id", profile.alias("profile"))
+
+
+def cluster_users(readings: DataFrame, k: int = 6, seed: int = 11, max_iter: int = 1000,
+                  tol: float = 1e-6) -> DataFrame:
     """Users grouped by similar profiles with k-means, iterated until the
-    centres move less than ``tol``. Profiles use the ``max_groups`` most common
-    muscle groups; the list is a small aggregate, bounded by ``max_groups``."""
-    top = (readings.where(F.col("muscle_group").isNotNull()).groupBy("muscle_group").count()
-           .orderBy(F.desc("count"), "muscle_group").limit(max_groups).collect())
-    groups = [r["muscle_group"] for r in top]
-    profiles = cut_lineage(user_profiles(readings, groups))
-    features = [c for c in profiles.columns if c != "user_id"]
-    assemble = VectorAssembler(inputCols=features, outputCol="_raw")
+    centres move less than ``tol``; fails if ``max_iter`` rounds do not settle them."""
+    profiles = cut_lineage(user_profiles(readings)).select("user_id", array_to_vector("profile").alias("_raw"))
     scale = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed,
                     maxIter=max_iter, tol=tol)
-    model = Pipeline(stages=[assemble, scale, kmeans]).fit(profiles)
+    model = Pipeline(stages=[scale, kmeans]).fit(profiles)
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise RuntimeError(f"clusters did not settle within {max_iter} rounds")
     centres = model.stages[-1].clusterCenters()
     scored = model.transform(profiles)
-    from pyspark.ml.functions import vector_to_array
     arr = vector_to_array("_features")
     dist = None
     for i, centre in enumerate(centres):

@@ -20,28 +20,39 @@ from limbstat.schemas import CHANGE_PAYLOAD, CRM, CRM_COLUMNS, CRM_TEXT_COLUMNS
 REPLICA_VALUE_COLUMNS = ["name", "email", "age", "gender", "country", "address", "phone"]
 
 
+def _member_type(value: Column, path: str) -> Column:
+    """The type name of a JSON value at ``path``, such as STRING or OBJECT<...>."""
+    member = F.try_variant_get(F.try_parse_json(value), path, "variant")
+    return F.coalesce(F.schema_of_variant(member), F.lit(""))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is one valid JSON object; NULL or anything else gives False."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one valid JSON object and nothing else; NULL gives False.
+
+    The variant parser refuses loose notation such as single quotes, and the
+    length of a list around the text shows anything that follows the object."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.startswith(_member_type(text, "$"), F.lit("OBJECT")) & alone, F.lit(False))
 
 
 def _payload_text(value: Column) -> Column:
     """The 'payload' member when it is an object, else the message itself."""
-    inner = F.get_json_object(value, "$.payload")
-    return F.when(is_json_object(inner), inner).otherwise(value)
+    return F.when(F.startswith(_member_type(value, "$.payload"), F.lit("OBJECT")),
+                  F.get_json_object(value, "$.payload")).otherwise(value)
 
 
 def decode_payload(payload: Column, offset: Column, offset_name: str) -> list[Column]:
     """Replica columns from a parsed flattened change (a struct column).
 
-    Integers default to 0 and text to '' when absent or null; the time is
+    Integers default to 0 when absent, null or beyond 32 bits, and text to ''
+    when absent or null; the time is
     epoch milliseconds (1970-01-01 when missing); the delete flag is 1 for a
     'true' marker or a 'd' operation, never NULL; month is YYYYMM in UTC."""
     cols = [offset.alias(offset_name),
-            F.coalesce(payload["id"].cast("int"), F.lit(0)).alias("id")]
+            F.coalesce(payload["id"].try_cast("int"), F.lit(0)).alias("id")]
     for c in REPLICA_VALUE_COLUMNS:
         if c == "age":
-            cols.append(F.coalesce(payload["age"].cast("int"), F.lit(0)).alias("age"))
+            cols.append(F.coalesce(payload["age"].try_cast("int"), F.lit(0)).alias("age"))
         else:
             cols.append(F.coalesce(payload[c], F.lit("")).alias(c))
     cols += [change_time(payload["__ts_ms"]).alias("ts"),
@@ -53,10 +64,15 @@ def decode_payload(payload: Column, offset: Column, offset_name: str) -> list[Co
 def parse_change_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``_ok`` (the value is a JSON object) and ``_p`` (its flattened change)."""
     value = F.col(value_col)
+    payload = F.col("_p")
+    marked = _member_type(F.col("_text"), "$.__deleted") == "STRING"
     return (messages
             .withColumn("_ok", is_json_object(value))
-            .withColumn("_p", F.when(F.col("_ok"),
-                                     F.from_json(_payload_text(value), CHANGE_PAYLOAD))))
+            .withColumn("_text", F.when(F.col("_ok"), _payload_text(value)))
+            .withColumn("_p", F.from_json("_text", CHANGE_PAYLOAD))
+            .withColumn("_p", F.when(payload.isNotNull(), payload.withField(
+                "__deleted", F.when(marked, payload["__deleted"]))))
+            .drop("_text"))
 
 
 def decode_change_messages(messages: DataFrame, offset_col: str = "msg_offset",

@@ -15,7 +15,8 @@ CRM_INSERT_HEAD = "INSERT INTO sample.crm  (id, name, email, age, gender, countr
 SIGNAL_INSERT_HEAD = ("INSERT INTO sample.telemetry (user_id, prosthesis_type, muscle_group, "
                       "signal_frequency, signal_duration, signal_amplitude, signal_time) VALUES (")
 
-_QUOTED = r"'((?:[^']|'')*)'"
+# Possessive, so that long values need no backtracking.
+_QUOTED = r"'((?:[^']++|'')*+)'"
 _CRM_STATEMENT = ("^" + CRM_INSERT_HEAD.replace("(", r"\(").replace(")", r"\)").replace(".", r"\.")
                   + ", ".join([_QUOTED] * len(CRM_COLUMNS)) + r"\);$")
 

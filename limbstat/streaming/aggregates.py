@@ -18,7 +18,7 @@ from limbstat.functions.numeric import exact_mean
 from limbstat.operators import mart as mart_ops
 from limbstat.operators.activity import exact_double_mean
 from limbstat.schemas import MART_COLUMNS, MART_KEYS, SIGNAL_METRICS
-from limbstat.streaming.store import batch_path, list_children, write_batch
+from limbstat.streaming.store import batch_path, complete_children, write_batch
 
 WINDOW_KEYS = ["window_start", "prosthesis_type", "muscle_group"]
 
@@ -33,7 +33,7 @@ def _published(store: str) -> str:
 
 def _state_version(spark: SparkSession, store: str, before: int | None = None) -> str | None:
     """The newest folder of group values written by a batch before ``before``."""
-    ids = [int(name.split("=", 1)[1]) for name in list_children(spark, _groups(store), "batch_id=")]
+    ids = [int(name.split("=", 1)[1]) for name in complete_children(spark, _groups(store), "batch_id=")]
     ids = [i for i in ids if before is None or i < before]
     return batch_path(_groups(store), max(ids)) if ids else None
 

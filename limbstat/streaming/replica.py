@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from limbstat.operators import cdc
-from limbstat.streaming.store import list_children, read_batches, write_batch
+from limbstat.streaming.store import complete_children, read_batches, write_batch
 
 DECODED = T.StructType([
     T.StructField("msg_offset", T.LongType()), T.StructField("id", T.IntegerType()),
@@ -66,7 +66,7 @@ def start_replication(messages: DataFrame, store: str, checkpoint: str,
 
 
 def _latest_base(spark: SparkSession, store: str) -> tuple[str | None, int]:
-    bases = list_children(spark, store, "base-")
+    bases = complete_children(spark, store, "base-")
     if not bases:
         return None, -1
     newest = bases[-1]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from limbstat.sources.tables import table_exists
 
@@ -23,7 +24,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Every written batch, with its ``batch_id`` column; empty when none."""
     if not table_exists(spark, root):
-        return spark.createDataFrame([], schema.add("batch_id", "long"))
+        return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType())]))
     return spark.read.option("basePath", root).parquet(root)
 
 
@@ -36,3 +37,10 @@ def list_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(path)
                   if s.getPath().getName().startswith(prefix))
+
+
+def complete_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """As ``list_children``, without folders whose write was interrupted: a
+    finished write leaves a marker file."""
+    return [name for name in list_children(spark, root, prefix)
+            if list_children(spark, f"{root.rstrip('/')}/{name}", "_SUCCESS")]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from limbstat.operators import ingest
@@ -49,7 +50,7 @@ def start_telemetry_load(lines: DataFrame, store: str, checkpoint: str, first_id
 
 def read_loaded(spark: SparkSession, store: str) -> DataFrame:
     """Every loaded row, columns as the signal table plus feed_row_id."""
-    schema = SIGNALS.add("feed_row_id", "long")
+    schema = T.StructType([*SIGNALS.fields, T.StructField("feed_row_id", T.LongType())])
     rows = read_batches(spark, _loaded(store), schema)
     return rows.select("feed_row_id", "id", "user_id", "prosthesis_type", "muscle_group",
                        "signal_frequency", "signal_duration", "signal_amplitude", "signal_time")
