@@ -192,8 +192,10 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     removed word goes with it. Null texts stay null and have no words. Rows
     without doc_id come after all others. Rows with the same doc_id and text
     count as one document, so neither is a repeat of the other."""
-    documents = documents.drop("n_words", "n_removed").withColumns({
-        "_row": F.xxhash64("doc_id", "text"), "_order": F.coalesce("doc_id", F.lit(2**63 - 1))})
+    kept = [c for c in documents.columns if c not in ("n_words", "n_removed")]
+    rest = F.struct(*[c for c in kept if c != "text"])
+    documents = documents.select("text", rest.alias("rest"), F.xxhash64("doc_id", "text").alias("_row"),
+                                 F.coalesce("doc_id", F.lit(2**63 - 1)).alias("_order"))
     names = _names(documents, window)
     recurring = names.groupBy("name").agg(F.sum("n").alias("n")).where("n > 1")
     marks = cut_lineage(names.select("row", "name").join(recurring, "name").groupBy("row").agg(
@@ -203,7 +205,6 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     marked = documents.join(marks.withColumnRenamed("row", "_row").hint("shuffle_hash"), "_row", "left")
     repeated = _repeated_words(_passages(marked, window), shards, window)
     spans = repeated.groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("_spans"))
-    kept = [c for c in documents.columns if c not in ("_row", "_order")]
 
     def cut(batches):
         for batch in words.steps(batches):
@@ -221,14 +222,14 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
                         removed[k] = len(stays) - stays.sum()
                         texts[k] = _without(texts[k].encode(), found, low, high, stays)
                 texts = pa.array(texts, pa.string())
-            columns = [texts if c == "text" else batch.column(c) for c in kept]
-            yield pa.record_batch([*columns, pa.array(np.diff(found.first)), pa.array(removed)],
-                                  names=[*kept, "n_words", "n_removed"])
+            yield pa.record_batch({"text": texts, "rest": batch.column("rest"), "n_words": pa.array(np.diff(found.first)),
+                                   "n_removed": pa.array(removed)})
 
-    schema = StructType([*documents.select(kept).schema, StructField("n_words", LongType()),
+    schema = StructType([*documents.select("text", "rest").schema, StructField("n_words", LongType()),
                          StructField("n_removed", LongType())])
     return (documents.join(spans.withColumnRenamed("row", "_row").hint("shuffle_hash"), "_row", "left")
-            .mapInArrow(cut, schema))
+            .select("text", "rest", "_spans").mapInArrow(cut, schema)
+            .select(*["text" if c == "text" else F.col("rest")[c].alias(c) for c in kept], "n_words", "n_removed"))
 
 
 def _without(text: bytes, found: words.Words, low: int, high: int, stays: np.ndarray) -> str:
