@@ -225,10 +225,11 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
             yield pa.record_batch({"text": texts, "rest": batch.column("rest"), "n_words": pa.array(np.diff(found.first)),
                                    "n_removed": pa.array(removed)})
 
+    # Both joins take all columns of documents, so that Spark shuffles the texts once for the two.
     schema = StructType([*documents.select("text", "rest").schema, StructField("n_words", LongType()),
                          StructField("n_removed", LongType())])
     return (documents.join(spans.withColumnRenamed("row", "_row").hint("shuffle_hash"), "_row", "left")
-            .select("text", "rest", "_spans").mapInArrow(cut, schema)
+            .mapInArrow(cut, schema)
             .select(*["text" if c == "text" else F.col("rest")[c].alias(c) for c in kept], "n_words", "n_removed"))
 
 
