@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from limbstat.functions.numeric import exact_mean
+from limbstat.session import cut_lineage
 
 _MICROS_PER_MINUTE = 60_000_000
 
@@ -75,24 +75,17 @@ def usage_by_country(identity_country: DataFrame, readings: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("users"), F.sum("n").alias("readings"))
 
 
-def late_readings(readings: DataFrame, threshold_minutes: int = 60,
-                  block_rows: int | None = None) -> DataFrame:
+def late_readings(readings: DataFrame, threshold_minutes: int = 60) -> DataFrame:
     """Readings whose time lies more than ``threshold_minutes`` before the
     high-water mark: the greatest time among readings with a smaller id.
 
-    The running maximum is a prefix scan in id order, done in blocks of ids so
-    that no single task sees the whole table: each block's maximum is
-    aggregated, a prefix maximum over the (small) block table gives what came
-    before each block, and a window within each block finishes the scan."""
+    The running maximum is a prefix scan in id order over blocks of ids. Range
+    partitioning draws the block borders from a sample of the ids, so blocks
+    stay even however the ids are spread. The maxima of earlier blocks come
+    from a table with one row per block, and a window within each block
+    finishes the scan."""
     rows = readings.select("id", "user_id", "signal_time")
-    if block_rows is None:
-        bounds = rows.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-        if bounds["lo"] is None:
-            block_rows = 1
-        else:
-            parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-            block_rows = max(1, (bounds["hi"] - bounds["lo"] + 1) // max(1, parts * 4) + 1)
-    blocked = rows.withColumn("block", F.floor(F.col("id") / F.lit(block_rows)).cast("long"))
+    blocked = cut_lineage(rows.repartitionByRange("id").withColumn("block", F.spark_partition_id()))
     block_max = blocked.groupBy("block").agg(F.max("signal_time").alias("block_max"))
     before = block_max.withColumn(
         "carried", F.max("block_max").over(
@@ -110,38 +103,38 @@ def late_readings(readings: DataFrame, threshold_minutes: int = 60,
             .select("id", "user_id", "signal_time", "high_water", "lateness_us"))
 
 
-def sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Usage sessions per user: a new session starts at the first reading and
-    after any silence longer than ``gap_minutes``.
-
-    Sessions are first found within (user, day) slices, which spreads a heavy
-    user over many tasks, then merged across day borders on the much smaller
-    table of slice sessions: a slice session continues the previous one when
-    it starts within the gap of its end."""
-    gap_us = gap_minutes * _MICROS_PER_MINUTE
-    rows = (readings.where(F.col("user_id").isNotNull() & F.col("signal_time").isNotNull())
-            .select("user_id", "signal_time", "muscle_group")
-            .withColumn("slice", F.to_date("signal_time")))
-    in_slice = Window.partitionBy("user_id", "slice").orderBy("signal_time")
-    prev = F.lag("signal_time").over(in_slice)
-    starts = F.when(prev.isNull() | (micros_between(prev, F.col("signal_time")) > gap_us), 1).otherwise(0)
-    local = (rows.withColumn("start_flag", starts)
-             .withColumn("local_id", F.sum("start_flag").over(
-                 in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-             .groupBy("user_id", "slice", "local_id")
-             .agg(F.min("signal_time").alias("s_start"), F.max("signal_time").alias("s_end"),
-                  F.count(F.lit(1)).alias("n"),
-                  F.collect_set("muscle_group").alias("groups")))
-    per_user = Window.partitionBy("user_id").orderBy("s_start")
-    prev_end = F.lag("s_end").over(per_user)
-    new_session = F.when(prev_end.isNull() | (micros_between(prev_end, F.col("s_start")) > gap_us), 1) \
-        .otherwise(0)
-    merged = (local.withColumn("new_flag", new_session)
-              .withColumn("session_no", F.sum("new_flag").over(
-                  per_user.rowsBetween(Window.unboundedPreceding, 0))))
-    return (merged.groupBy("user_id", "session_no")
-            .agg(F.min("s_start").alias("session_start"), F.max("s_end").alias("session_end"),
-                 F.sum("n").alias("readings"),
+def session_cells(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Readings summed up per user and cell of ``gap_minutes``: first and last
+    time, count and the set of muscle groups.
+
+    Readings of one cell are less than the gap apart, so they always share a
+    session. This aggregate combines within tasks, and leaves a busy user with
+    one row per cell instead of one per reading."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    cell = F.floor(micros_between(epoch, F.col("signal_time")) / F.lit(gap_minutes * _MICROS_PER_MINUTE))
+    return (readings.where(F.col("user_id").isNotNull() & F.col("signal_time").isNotNull())
+            .groupBy("user_id", cell.cast("long").alias("cell"))
+            .agg(F.min("signal_time").alias("first_time"), F.max("signal_time").alias("last_time"),
+                 F.count(F.lit(1)).alias("readings"), F.collect_set("muscle_group").alias("groups")))
+
+
+def sessions_of_cells(cells: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Usage sessions from cells: a cell continues the session before it when
+    it starts within the gap of that session's last reading."""
+    per_user = Window.partitionBy("user_id").orderBy("cell")
+    silence = micros_between(F.lag("last_time").over(per_user), F.col("first_time"))
+    starts = F.when(silence <= gap_minutes * _MICROS_PER_MINUTE, 0).otherwise(1)
+    numbered = cells.withColumn("starts", starts).withColumn(
+        "session_no", F.sum("starts").over(per_user.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("user_id", "session_no")
+            .agg(F.min("first_time").alias("session_start"), F.max("last_time").alias("session_end"),
+                 F.sum("readings").alias("readings"),
                  F.size(F.array_distinct(F.flatten(F.collect_list("groups")))).cast("long")
                  .alias("muscle_groups"))
-            .select("user_id", "session_start", "session_end", "readings", "muscle_groups"))
+            .drop("session_no"))
+
+
+def sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Usage sessions per user: a new session starts at the first reading and
+    after any silence longer than ``gap_minutes``."""
+    return sessions_of_cells(session_cells(readings, gap_minutes), gap_minutes)

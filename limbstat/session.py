@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI casts fail loudly on malformed input,
 # adaptive execution re-plans joins and coalesces partitions at run time,
-# and times are shown in UTC.
+# times are shown in UTC, and streaming state is kept on disk, not in the heap.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

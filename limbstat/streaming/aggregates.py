@@ -1,12 +1,12 @@
-"""Streaming aggregates kept exact and current: the signal mart and hourly
-signal windows.
+"""Streaming aggregates kept exact and current: the signal mart, hourly signal
+windows and usage sessions.
 
-Both use Spark's stateful streaming aggregation without a watermark, so a
-late reading still updates its group and nothing is dropped; the state lives
-in the checkpoint and survives restarts. The query runs in update mode: each
-micro-batch emits the full current value of every group it touched, which
-is folded into the stored group values as a new version under the batch id
-(replays rebuild the same version), and readers use the newest version."""
+All use Spark's stateful streaming aggregation without a watermark, so a late
+reading still updates its group and nothing is dropped; the state lives in the
+checkpoint and survives restarts. The queries run in update mode: a micro-batch
+logs the full current values of the groups it touched and nothing else, so its
+cost does not grow with the history. Readers take each group's newest version,
+and ``compact_groups`` folds the log so that reading stays cheap."""
 
 from __future__ import annotations
 
@@ -15,73 +15,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from limbstat.functions.numeric import exact_mean
+from limbstat.operators import activity
 from limbstat.operators import mart as mart_ops
-from limbstat.operators.activity import exact_double_mean
-from limbstat.schemas import MART_COLUMNS, MART_KEYS, SIGNAL_METRICS
-from limbstat.streaming.store import batch_path, complete_children, write_batch
+from limbstat.schemas import MART_COLUMNS, MART_KEYS, SIGNAL_METRICS, SIGNALS
+from limbstat.streaming.store import (base_path, last_batch, latest_base, log_path, read_versions,
+                                      write_batch)
 
 WINDOW_KEYS = ["window_start", "prosthesis_type", "muscle_group"]
+CELL_KEYS = ["user_id", "cell"]
 
 
-def _groups(store: str) -> str:
-    return f"{store.rstrip('/')}/groups"
-
+def log_groups(groups: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start logging the updated groups of a streaming aggregate under their batch id."""
+    return (groups.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, batch_id: write_batch(batch, log_path(store), batch_id))
+            .trigger(availableNow=available_now).start())
 
-def _published(store: str) -> str:
-    return f"{store.rstrip('/')}/published"
 
+def newest_groups(spark: SparkSession, store: str, like: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest version of every group; ``like`` has the aggregate's columns."""
+    values = [c for c in like.columns if c not in keys]
+    newest = read_versions(spark, store, like.schema).groupBy(*keys).agg(
+        F.max(F.struct("batch_id", *values)).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
-def _state_version(spark: SparkSession, store: str, before: int | None = None) -> str | None:
-    """The newest folder of group values written by a batch before ``before``."""
-    ids = [int(name.split("=", 1)[1]) for name in complete_children(spark, _groups(store), "batch_id=")]
-    ids = [i for i in ids if before is None or i < before]
-    return batch_path(_groups(store), max(ids)) if ids else None
 
+def compact_groups(spark: SparkSession, store: str, like: DataFrame, keys: list[str]) -> None:
+    """Fold the log into a new base with one row per group."""
+    upto = last_batch(spark, store)
+    if upto > latest_base(spark, store):
+        newest_groups(spark, store, like, keys).write.mode("overwrite").parquet(base_path(store, upto))
 
-def fold_batch(batch: DataFrame, batch_id: int, store: str, keys: list[str]) -> None:
-    """Fold one micro-batch of updated groups into the stored group values.
 
-    The previous version (the newest written by an earlier batch) and the
-    batch's rows are merged, the batch winning for the groups it updated, and
-    the result is written as this batch's version. Readers use only the newest
-    version, so reading cost stays the size of the groups, not of the history,
-    and a replayed batch rebuilds the same version from the same inputs."""
-    spark = batch.sparkSession
-    tagged = batch.withColumn("_rank", F.lit(1))
-    previous = _state_version(spark, store, before=batch_id)
-    if previous is not None:
-        old = spark.read.parquet(previous).select(*batch.columns).withColumn("_rank", F.lit(0))
-        tagged = old.unionByName(tagged)
-    values = [c for c in batch.columns if c not in keys]
-    best = tagged.groupBy(*keys).agg(F.max(F.struct("_rank", *values)).alias("_v"))
-    write_batch(best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]),
-                _groups(store), batch_id)
+def _no_readings(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], SIGNALS)
 
 
-def _newest(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(_state_version(spark, store))
+# --- the signal mart ----------------------------------------------------------
 
+def mart_groups(readings: DataFrame) -> DataFrame:
+    """Sums, counts and latest time per group of the mart."""
+    return mart_ops.signal_sums(readings.where(F.col("user_id").isNotNull()))
 
-# --- the signal mart ----------------------------------------------------------
 
-def start_mart_stream(readings: DataFrame, crm: DataFrame, store: str, checkpoint: str,
+def start_mart_stream(readings: DataFrame, store: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Keep per-group sums, counts and latest time for a stream of readings and
-    publish the current mart after every micro-batch."""
-    sums = mart_ops.signal_sums(readings.where(F.col("user_id").isNotNull()))
+    """Keep the groups of the mart current for a stream of readings."""
+    return log_groups(mart_groups(readings), store, checkpoint, available_now)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fold_batch(batch, batch_id, store, MART_KEYS)
-        write_batch(current_mart(spark, store, crm), _published(store), batch_id)
 
-    return (sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(publish).trigger(availableNow=available_now).start())
+def compact_mart(spark: SparkSession, store: str) -> None:
+    compact_groups(spark, store, mart_groups(_no_readings(spark)), MART_KEYS)
 
 
 def current_mart(spark: SparkSession, store: str, crm: DataFrame) -> DataFrame:
-    """The mart over every reading seen so far."""
-    groups = _newest(spark, store)
+    """The mart over every reading seen so far; without readings, one row per customer."""
+    groups = newest_groups(spark, store, mart_groups(_no_readings(spark)), MART_KEYS)
     averaged = groups.select(*MART_KEYS, *[exact_mean(f"sum_{m}", f"n_{m}").alias(f"avg_{m}")
                                            for m in SIGNAL_METRICS], "last_signal_time")
     identity = mart_ops.customer_identity(crm)
@@ -93,50 +82,48 @@ def current_mart(spark: SparkSession, store: str, crm: DataFrame) -> DataFrame:
         "last_signal_time").select(*MART_COLUMNS)
 
 
-def read_published_mart(spark: SparkSession, store: str) -> DataFrame:
-    """The mart as published by the newest micro-batch."""
-    published = spark.read.parquet(_published(store))
-    newest = published.agg(F.max("batch_id")).first()[0]
-    return published.where(F.col("batch_id") == newest).select(*MART_COLUMNS)
-
-
 # --- hourly windows -----------------------------------------------------------
 
-def start_hourly_windows(readings: DataFrame, store: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+def window_groups(readings: DataFrame) -> DataFrame:
     """Per hour, prosthesis type and muscle group: readings, amplitude sum and
-    count, and the greatest frequency, updated as readings arrive."""
+    count, and the greatest frequency."""
     timed = readings.where(F.col("signal_time").isNotNull())
     windows = timed.groupBy(F.window("signal_time", "1 hour").alias("w"),
                             "prosthesis_type", "muscle_group").agg(
         F.count(F.lit(1)).alias("readings"), F.sum("signal_amplitude").alias("sum_amp"),
         F.count("signal_amplitude").alias("n_amp"),
         F.max("signal_frequency").alias("max_signal_frequency"))
-    flat = windows.select(F.col("w.start").alias("window_start"), "prosthesis_type",
+    return windows.select(F.col("w.start").alias("window_start"), "prosthesis_type",
                           "muscle_group", "readings", "sum_amp", "n_amp", "max_signal_frequency")
-    return (flat.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: fold_batch(df, batch_id, store, WINDOW_KEYS))
-            .trigger(availableNow=available_now).start())
+
+
+def start_hourly_windows(readings: DataFrame, store: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep the hourly windows current for a stream of readings."""
+    return log_groups(window_groups(readings), store, checkpoint, available_now)
 
 
 def read_hourly_windows(spark: SparkSession, store: str) -> DataFrame:
-    rows = _newest(spark, store)
+    rows = newest_groups(spark, store, window_groups(_no_readings(spark)), WINDOW_KEYS)
     return rows.select(*WINDOW_KEYS, "readings",
-                       exact_double_mean(F.col("sum_amp"), F.col("n_amp")).alias("avg_signal_amplitude"),
+                       activity.exact_double_mean(F.col("sum_amp"), F.col("n_amp"))
+                       .alias("avg_signal_amplitude"),
                        "max_signal_frequency")
 
 
-def hourly_windows_batch(readings: DataFrame) -> DataFrame:
-    """The same hourly figures computed over a static table."""
-    timed = readings.where(F.col("signal_time").isNotNull())
-    return (timed.groupBy(F.window("signal_time", "1 hour").start.alias("window_start"),
-                          "prosthesis_type", "muscle_group")
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 exact_double_mean(F.sum("signal_amplitude"), F.count("signal_amplitude"))
-                 .alias("avg_signal_amplitude"),
-                 F.max("signal_frequency").alias("max_signal_frequency")))
+# --- usage sessions -----------------------------------------------------------
+
+def start_sessions(readings: DataFrame, store: str, checkpoint: str, gap_minutes: int = 30,
+                   available_now: bool = True) -> StreamingQuery:
+    """Keep the cells of usage sessions current. Sessions are put together when
+    read, so a late reading may extend, merge or add sessions."""
+    return log_groups(activity.session_cells(readings, gap_minutes), store, checkpoint, available_now)
 
 
+def read_sessions(spark: SparkSession, store: str, gap_minutes: int = 30) -> DataFrame:
+    """Usage sessions over every reading seen so far, for the gap the stream was started with."""
+    like = activity.session_cells(_no_readings(spark), gap_minutes)
+    return activity.sessions_of_cells(newest_groups(spark, store, like, CELL_KEYS), gap_minutes)
 
 
 # Hourly windows over the whole signal table, as SQL.

@@ -11,13 +11,14 @@ cannot revive a deleted customer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from limbstat.operators import cdc
-from limbstat.streaming.store import complete_children, read_batches, write_batch
+from limbstat.streaming.store import (base_path, last_batch, latest_base, log_path, read_batches,
+                                      read_versions, write_batch)
 
 DECODED = T.StructType([
     T.StructField("msg_offset", T.LongType()), T.StructField("id", T.IntegerType()),
@@ -29,20 +30,26 @@ DECODED = T.StructType([
 ])
 REJECTS = T.StructType([T.StructField("msg_offset", T.LongType()),
                         T.StructField("value", T.StringType())])
+_OFFSET_BITS = 48
 
 
 def kafka_change_stream(spark: SparkSession, servers: str, topic: str,
                         starting_offsets: str = "earliest") -> DataFrame:
     """Raw change messages from a Kafka topic as (msg_offset, value) text.
+
+    Offsets count within one partition of the topic, so ``msg_offset`` leads
+    with the partition: its number above the lowest 48 bits, the offset in them.
     Offsets are saved in the query's checkpoint, so a restart resumes there."""
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", servers).option("subscribe", topic)
            .option("startingOffsets", starting_offsets).load())
-    return raw.select(F.col("offset").alias("msg_offset"), F.col("value").cast("string").alias("value"))
+    return raw.select(topic_position("partition", "offset").alias("msg_offset"),
+                      F.col("value").cast("string").alias("value"))
 
 
-def _log(store: str) -> str:
-    return f"{store.rstrip('/')}/log"
+def topic_position(partition: str, offset: str) -> Column:
+    """One number that orders messages by partition, then offset."""
+    return F.shiftleft(F.col(partition).cast("long"), _OFFSET_BITS) + F.col(offset)
 
 
 def _rejects(store: str) -> str:
@@ -51,7 +58,7 @@ def _rejects(store: str) -> str:
 
 def apply_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     """Decode one micro-batch into the change log and the reject log."""
-    write_batch(cdc.decode_change_messages(batch), _log(store), batch_id)
+    write_batch(cdc.decode_change_messages(batch), log_path(store), batch_id)
     write_batch(cdc.change_message_rejects(batch), _rejects(store), batch_id)
 
 
@@ -65,50 +72,27 @@ def start_replication(messages: DataFrame, store: str, checkpoint: str,
     return writer.start()
 
 
-def _latest_base(spark: SparkSession, store: str) -> tuple[str | None, int]:
-    bases = complete_children(spark, store, "base-")
-    if not bases:
-        return None, -1
-    newest = bases[-1]
-    return f"{store.rstrip('/')}/{newest}", int(newest.split("-", 1)[1])
-
-
-def _versions(spark: SparkSession, store: str) -> DataFrame:
-    """Every version the replica knows: the newest compacted base plus the
-    change log written after it."""
-    base_path, upto = _latest_base(spark, store)
-    log = read_batches(spark, _log(store), DECODED).where(F.col("batch_id") > upto).drop("batch_id")
-    if base_path is None:
-        return log
-    base = spark.read.parquet(base_path).select(*log.columns)
-    return base.unionByName(log)
-
-
 def read_replica(spark: SparkSession, store: str) -> DataFrame:
     """The merged replica: newest version per (id, month), delete markers kept."""
-    return cdc.latest_per_month(_versions(spark, store))
+    return cdc.latest_per_month(read_versions(spark, store, DECODED))
 
 
 def read_rejects(spark: SparkSession, store: str) -> DataFrame:
     return read_batches(spark, _rejects(store), REJECTS)
 
 
-def compact(spark: SparkSession, store: str) -> str:
+def compact(spark: SparkSession, store: str) -> str | None:
     """Write the merged replica to a new base folder, partitioned by month and
-    sorted by id within each month; returns its path. Range partitioning on
-    (month, id) splits a busy month over several sorted, id-disjoint files."""
-    log_batches = read_batches(spark, _log(store), DECODED)
-    upto = log_batches.agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        upto = -1
+    sorted by id within each month. Range partitioning on (month, id) splits a
+    busy month over several sorted, id-disjoint files. Returns the path of the
+    newest base; None when no batch was ever written."""
+    upto = last_batch(spark, store)
     if upto < 0:
-        raise ValueError("nothing to compact: the change log is empty")
-    target = f"{store.rstrip('/')}/base-{upto:012d}"
-    if _latest_base(spark, store)[1] >= upto:
-        return _latest_base(spark, store)[0] or target
-    merged = read_replica(spark, store)
-    (merged.repartitionByRange("month", "id").sortWithinPartitions("month", "id")
-     .write.mode("overwrite").partitionBy("month").parquet(target))
+        return None
+    target = base_path(store, upto)
+    if latest_base(spark, store) < upto:
+        (read_replica(spark, store).repartitionByRange("month", "id").sortWithinPartitions("month", "id")
+         .write.mode("overwrite").partitionBy("month").parquet(target))
     return target
 
 

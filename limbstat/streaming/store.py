@@ -1,8 +1,11 @@
-"""Batch-id folders: the building block of replay-safe streaming sinks."""
+"""Replay-safe streaming stores: a log with one folder per micro-batch, folded
+now and then into a base folder. Older bases and folded batches stay on disk
+for readers that still use them; whoever owns the store removes them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from limbstat.sources.tables import table_exists
@@ -23,9 +26,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Every written batch, with its ``batch_id`` column; empty when none."""
+    with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
     if not table_exists(spark, root):
-        return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType())]))
-    return spark.read.option("basePath", root).parquet(root)
+        return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).option("basePath", root).parquet(root)
 
 
 def list_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
@@ -44,3 +48,34 @@ def complete_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
     finished write leaves a marker file."""
     return [name for name in list_children(spark, root, prefix)
             if list_children(spark, f"{root.rstrip('/')}/{name}", "_SUCCESS")]
+
+
+def log_path(store: str) -> str:
+    return f"{store.rstrip('/')}/log"
+
+
+def base_path(store: str, upto: int) -> str:
+    return f"{store.rstrip('/')}/base-{upto:012d}"
+
+
+def latest_base(spark: SparkSession, store: str) -> int:
+    """The last batch folded into the newest finished base; -1 when there is none."""
+    bases = complete_children(spark, store, "base-")
+    return int(bases[-1].split("-", 1)[1]) if bases else -1
+
+
+def last_batch(spark: SparkSession, store: str) -> int:
+    """The newest batch of the log, from folder names alone; -1 when there is none."""
+    names = list_children(spark, log_path(store), "batch_id=")
+    return max((int(name.split("=", 1)[1]) for name in names), default=-1)
+
+
+def read_versions(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
+    """Every version that a store knows, with its ``batch_id``: the newest base
+    and the log written after it."""
+    upto = latest_base(spark, store)
+    log = read_batches(spark, log_path(store), schema).where(F.col("batch_id") > upto)
+    if upto < 0:
+        return log
+    base = spark.read.parquet(base_path(store, upto)).select(*schema.fieldNames())
+    return base.withColumn("batch_id", F.lit(upto).cast("long")).unionByName(log)

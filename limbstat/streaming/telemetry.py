@@ -4,8 +4,9 @@ batch load.
 Each micro-batch holds whole files (the source hands over files, never parts
 of one). Files with a malformed value are reported and skipped; the lines of
 the others are numbered in (file_name, feed_row_id) order after the largest
-id written by earlier batches, and written under the batch id, so a replay
-of the batch computes the same ids and overwrites its own folder."""
+id written by earlier batches (kept as one row per batch), and written under
+the batch id, so a replay of the batch computes the same ids and overwrites
+its own folder."""
 
 from __future__ import annotations
 
@@ -16,8 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from limbstat.operators import ingest
 from limbstat.schemas import SIGNALS
-from limbstat.streaming.store import read_batches, write_batch
 from limbstat.sources.tables import table_exists
+from limbstat.streaming.store import batch_path, read_batches, write_batch
+
+LAST_ID = T.StructType([T.StructField("last_id", T.LongType())])
 
 
 def _loaded(store: str) -> str:
@@ -28,15 +31,19 @@ def _rejected(store: str) -> str:
     return f"{store.rstrip('/')}/rejected_files"
 
 
+def _last_ids(store: str) -> str:
+    return f"{store.rstrip('/')}/last_ids"
+
+
 def apply_batch(lines: DataFrame, batch_id: int, store: str, first_id_after: int) -> None:
     spark = lines.sparkSession
     problems = ingest.signal_problems(lines)
     write_batch(ingest.rejected_files(problems), _rejected(store), batch_id)
-    last = first_id_after
-    if table_exists(spark, _loaded(store)):
-        earlier = spark.read.parquet(_loaded(store)).where(F.col("batch_id") < batch_id)
-        last = max(last, earlier.agg(F.max("id")).first()[0] or 0)
+    earlier = read_batches(spark, _last_ids(store), LAST_ID).where(F.col("batch_id") < batch_id)
+    last = max(first_id_after, earlier.agg(F.max("last_id")).first()[0] or 0)
     write_batch(ingest.load_signal_lines(lines, last), _loaded(store), batch_id)
+    written = spark.read.parquet(batch_path(_loaded(store), batch_id))
+    write_batch(written.agg(F.max("id").alias("last_id")), _last_ids(store), batch_id)
 
 
 def start_telemetry_load(lines: DataFrame, store: str, checkpoint: str, first_id_after: int,
