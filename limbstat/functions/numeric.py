@@ -48,11 +48,6 @@ def parse_int32_strict(text: Column | str) -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), F.trim(text).try_cast("int"))
 
 
-def is_int32_text(text: Column | str) -> Column:
-    """True when the text is a base-10 integer within 32 bits; NULL input gives False."""
-    return F.coalesce(parse_int32_strict(text).isNotNull(), F.lit(False))
-
-
 def parse_int32_lenient(text: Column | str) -> Column:
     """The integer a text denotes (' 7 ', '7.0'), if it fits 32 bits; else NULL."""
     text = as_column(text)

@@ -10,11 +10,12 @@ not depend on arrival order or on replays of the same messages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from limbstat.functions.keys import change_time, delete_flag, month_bucket_of_millis
+from limbstat.operators.serial import number_rows
 from limbstat.schemas import CHANGE_PAYLOAD, CRM, CRM_COLUMNS, CRM_TEXT_COLUMNS
 
 REPLICA_VALUE_COLUMNS = ["name", "email", "age", "gender", "country", "address", "phone"]
@@ -149,28 +150,13 @@ def monthly_counts(ops: DataFrame) -> DataFrame:
 def version_history(decoded: DataFrame, offset_col: str = "msg_offset") -> DataFrame:
     """Every version with its place and validity interval per id.
 
-    Versions are numbered within (id, day) slices, so an id with a large share
-    of all changes is spread over many tasks; a small per-slice table then
-    supplies each slice's starting number and the first time of the next
-    slice, which closes the last version of the slice."""
-    rows = decoded.withColumn("_slice", F.floor(F.unix_millis("ts") / F.lit(86_400_000)).cast("long"))
-    in_slice = Window.partitionBy("id", "_slice").orderBy("ts", offset_col)
-    local = (rows.withColumn("_local_no", F.row_number().over(in_slice))
-             .withColumn("_local_next", F.lead("ts").over(in_slice)))
-    slices = rows.groupBy("id", "_slice").agg(F.count(F.lit(1)).alias("_n"),
-                                               F.min("ts").alias("_first_ts"))
-    per_id = Window.partitionBy("id").orderBy("_slice")
-    slices = (slices
-              .withColumn("_before", F.coalesce(
-                  F.sum("_n").over(per_id.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("_next_first", F.lead("_first_ts").over(per_id))
-              .select("id", "_slice", "_before", "_next_first"))
-    joined = local.join(slices, ["id", "_slice"])
-    return joined.select(
-        offset_col, "id",
-        (F.col("_before") + F.col("_local_no")).cast("int").alias("version_no"),
-        F.col("ts").alias("valid_from"),
-        F.coalesce(F.col("_local_next"), F.col("_next_first")).alias("valid_to"),
+    Messages are decoded once, sorted and numbered per id; an id with a large
+    share of all changes spans several tasks. A version ends when the version
+    with the next number begins, found by a join on id and number together."""
+    numbered = number_rows(decoded, [F.col("ts"), F.col(offset_col)], name="version_no", groups=["id"])
+    following = numbered.select("id", (F.col("version_no") - 1).alias("version_no"), F.col("ts").alias("valid_to"))
+    return numbered.join(following, ["id", "version_no"], "left").select(
+        offset_col, "id", F.col("version_no").cast("int"), F.col("ts").alias("valid_from"), "valid_to",
         "is_deleted", *REPLICA_VALUE_COLUMNS)
 
 

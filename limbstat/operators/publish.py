@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbstat.operators.serial import number_rows
 from limbstat.schemas import MART_HISTORY, MART_KEYS
-from limbstat.sources.tables import ensure_table, read_stored, replace_partitions
+from limbstat.sources.tables import clear_partition, ensure_table, read_stored, replace_partitions
 
 HISTORY_COLUMNS = [f.name for f in MART_HISTORY.fields]
 
@@ -21,26 +21,44 @@ def checked_mart(mart: DataFrame) -> DataFrame:
         .otherwise(F.raise_error(F.lit("mart row without user_id")).cast("int")))
 
 
-def numbered_run(mart: DataFrame, run_date: dt.date, first_id: int = 1) -> DataFrame:
-    """Mart rows of one run with serial ids from ``first_id`` in the order of
-    user_id, prosthesis_type and muscle_group, NULLs first."""
-    order = [F.col(k).asc_nulls_first() for k in MART_KEYS]
-    rows = checked_mart(mart).withColumn("run_date", F.lit(run_date))
-    numbered = number_rows(rows, order, name="id", start=first_id)
-    return numbered.select(*HISTORY_COLUMNS)
+def numbered_mart(mart: DataFrame) -> DataFrame:
+    """Mart rows numbered 1, 2, ... in the order of user_id, prosthesis_type and
+    muscle_group, NULLs first. The numbered rows are stored, so any number of
+    run dates can be published from them."""
+    return number_rows(checked_mart(mart), [F.col(k).asc_nulls_first() for k in MART_KEYS], name="id")
 
 
-def publish_run(mart: DataFrame, history_path: str, run_date: dt.date) -> None:
-    """Write one run date into the history. Ids continue after every row of
-    earlier dates, so a retried date gets the same ids again and replaces only
-    its own partition; earlier dates are untouched."""
-    spark = mart.sparkSession
+def numbered_run(mart: DataFrame, run_date: dt.date) -> DataFrame:
+    """The mart as one run, with serial ids from 1."""
+    return numbered_mart(mart).withColumn("run_date", F.lit(run_date)).select(*HISTORY_COLUMNS)
+
+
+def publish_run(numbered: DataFrame, history_path: str, run_date: dt.date) -> None:
+    """Write a numbered mart into the history as one run date.
+
+    Ids continue after every row of earlier dates, so a retried date gets the
+    same ids again and replaces only its own partition. When a retry changes the
+    number of rows, later dates move up or down with it, in the same write, so
+    that no id is used twice."""
+    spark = numbered.sparkSession
     ensure_table(spark, history_path, MART_HISTORY, ["run_date"])
     history = read_stored(spark, history_path, MART_HISTORY)
-    earlier = history.where(F.col("run_date") < F.lit(run_date)).count()
-    replace_partitions(numbered_run(mart, run_date, earlier + 1), history_path, ["run_date"])
+    day = F.lit(run_date)
+    earlier, same, later = history.agg(F.count_if(F.col("run_date") < day), F.count_if(F.col("run_date") == day),
+                                       F.count_if(F.col("run_date") > day)).first()
+    rows = numbered.count()
+    run = numbered.withColumn("run_date", day).withColumn("id", F.col("id") + earlier).select(*HISTORY_COLUMNS)
+    if later and rows != same:
+        moved = history.where(F.col("run_date") > day).withColumn("id", F.col("id") + (rows - same))
+        run = run.unionByName(moved.select(*HISTORY_COLUMNS))
+    replace_partitions(run, history_path, ["run_date"])
+    if same and not rows:
+        clear_partition(spark, history_path, MART_HISTORY, "run_date", run_date.isoformat())
 
 
-def read_history(spark, history_path: str) -> DataFrame:
-    return read_stored(spark, history_path, MART_HISTORY).select(
-        "id", "run_date", *[c for c in HISTORY_COLUMNS if c not in ("id", "run_date")])
+def read_history(spark: SparkSession, history_path: str, latest_only: bool = False) -> DataFrame:
+    """Every published run, or only the one with the latest run date."""
+    history = read_stored(spark, history_path, MART_HISTORY)
+    if latest_only:
+        history = history.where(F.col("run_date") == F.lit(history.agg(F.max("run_date")).first()[0]))
+    return history.select("id", "run_date", *[c for c in HISTORY_COLUMNS if c not in ("id", "run_date")])

@@ -175,27 +175,28 @@ FROM crm_customers WHERE id IS NOT NULL AND age IS NOT NULL
 
 # --- loading CSV files into stored tables -------------------------------------------
 
-def load_crm_files(spark: SparkSession, paths: list[str], table_path: str) -> DataFrame:
+def load_crm_files(spark: SparkSession, paths: list[str], table_path: str,
+                   multi_line: bool = True) -> DataFrame:
     """Append CRM CSV files to the customer table at ``table_path``.
 
     The table is created when missing and existing rows are kept. Files are
     read by header name; a file with any malformed id or age adds nothing.
     Returns the rejected files with their number of problems."""
-    lines = read_csv_files(spark, paths, CRM_COLUMNS).withColumnRenamed("line_order", "feed_row_id")
+    lines = read_csv_files(spark, paths, CRM_COLUMNS, multi_line).withColumnRenamed("line_order", "feed_row_id")
     lines = cut_lineage(lines)
     ensure_table(spark, table_path, CRM)
     append_table(ingest.load_crm_lines(lines).select(*CRM_COLUMNS), table_path)
     return ingest.rejected_files(ingest.crm_problems(lines))
 
 
-def load_telemetry_files(spark: SparkSession, paths: list[str], table_path: str) -> DataFrame:
+def load_telemetry_files(spark: SparkSession, paths: list[str], table_path: str,
+                         multi_line: bool = True) -> DataFrame:
     """Append telemetry CSV files to the signal table at ``table_path`` with new
     serial ids after the table's largest id. Returns the rejected files."""
-    lines = read_csv_files(spark, paths, SIGNAL_COLUMNS).withColumnRenamed("line_order", "feed_row_id")
+    lines = read_csv_files(spark, paths, SIGNAL_COLUMNS, multi_line).withColumnRenamed("line_order", "feed_row_id")
     lines = cut_lineage(lines)
     ensure_table(spark, table_path, SIGNALS)
     last = read_stored(spark, table_path, SIGNALS).agg(F.max("id")).first()[0] or 0
     loaded = ingest.load_signal_lines(lines, int(last))
     append_table(loaded.select("id", *SIGNAL_COLUMNS), table_path)
     return ingest.rejected_files(ingest.signal_problems(lines))
-

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from limbstat.operators import publish
 from limbstat.operators import reports as rep
 from limbstat.plans.mart import build_signal_mart
-from limbstat.session import cut_lineage, scratch_path
+from limbstat.session import scratch_path
 from limbstat.tables import read_table
 
 REPORT_RUN_DATE = dt.date(2025, 1, 1)
@@ -23,9 +23,9 @@ def publish_mart_runs(spark: SparkSession, root: str, history_path: str | None =
     append-only history and return the history. Without a path the history is
     kept in a fresh folder under the checkpoint root."""
     history_path = history_path or scratch_path(spark, "mart-history")
-    mart = cut_lineage(build_signal_mart(spark, root))
+    numbered = publish.numbered_mart(build_signal_mart(spark, root))
     for run_date in run_dates or PUBLISH_RUNS:
-        publish.publish_run(mart, history_path, run_date)
+        publish.publish_run(numbered, history_path, run_date)
     return publish.read_history(spark, history_path)
 
 

@@ -22,7 +22,6 @@ SIGNAL_COLUMNS = ["user_id", "prosthesis_type", "muscle_group", "signal_frequenc
                   "signal_duration", "signal_amplitude", "signal_time"]
 SIGNAL_METRICS = ["signal_frequency", "signal_duration", "signal_amplitude"]
 
-AMPLITUDE_TYPE = "decimal(10,4)"
 
 SIGNALS = T.StructType([
     T.StructField("id", T.LongType(), nullable=False),
@@ -83,6 +82,3 @@ CHANGE_PAYLOAD = T.StructType([
     T.StructField("__ts_ms", T.LongType()),
     T.StructField("__deleted", T.StringType()),
 ])
-
-REPLICA_COLUMNS = ["id", "month", "name", "email", "age", "gender", "country", "address",
-                   "phone", "ts", "is_deleted"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,26 +14,38 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_csv_file(spark: SparkSession, path: str, columns: list[str],
-                  multi_line: bool = True) -> DataFrame:
-    """One CSV file as strings, picking ``columns`` by header name in any order.
+def read_csv_files(spark: SparkSession, paths: list[str], columns: list[str],
+                   multi_line: bool = True) -> DataFrame:
+    """CSV files as strings, picking ``columns`` by each file's header in any order.
 
     Absent columns are NULL and extra ones are ignored; an empty file gives no
-    rows. Each row keeps its file name and ``line_order``, which rises with
-    the row's place in the file (the file's splits are read in order by
-    partition), so loaders can number rows in file order."""
+    rows. Each row keeps the full path of its file as ``file_name``, and
+    ``line_order``, which rises with the row's place in the file, so loaders can
+    number rows in file order. Files with equal headers are read together.
+    With ``multi_line`` off, large files are split over tasks, but a quoted
+    value can't hold a line break."""
     options = dict(CSV_OPTIONS, multiLine=str(multi_line).lower())
-    raw = spark.read.options(**options).csv(path)
+    frames = [_pick(spark.read.options(**options).csv(group), columns)
+              for group in _files_by_header(spark, paths)]
+    if not frames:
+        fields = ", ".join(f"`{c}` string" for c in columns)
+        return spark.createDataFrame([], f"file_name string, line_order long, {fields}")
+    return functools.reduce(DataFrame.unionByName, frames)
+
+
+def _files_by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """The non-empty files among ``paths``, grouped by their first line."""
+    first_lines = (spark.read.text(paths)
+                   .select(F.col("_metadata.file_path").alias("path"), "value",
+                           F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+                   .groupBy("path").agg(F.min_by("value", "place").alias("header")))
+    groups = first_lines.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    return [[unquote(path) for path in row["paths"]] for row in groups.orderBy("header").collect()]
+
+
+def _pick(raw: DataFrame, columns: list[str]) -> DataFrame:
     present = set(raw.columns)
     picked = [F.col(f"`{c}`") if c in present else F.lit(None).cast("string").alias(c)
               for c in columns]
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    return raw.select(F.lit(name).alias("file_name"),
+    return raw.select(F.col("_metadata.file_path").alias("file_name"),
                       F.monotonically_increasing_id().alias("line_order"), *picked)
-
-
-def read_csv_files(spark: SparkSession, paths: list[str], columns: list[str],
-                   multi_line: bool = True) -> DataFrame:
-    """Several CSV files, each matched to ``columns`` by its own header."""
-    frames = [read_csv_file(spark, p, columns, multi_line) for p in paths]
-    return functools.reduce(lambda a, b: a.unionByName(b), frames)

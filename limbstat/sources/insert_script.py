@@ -15,6 +15,7 @@ CRM_INSERT_HEAD = "INSERT INTO sample.crm  (id, name, email, age, gender, countr
 SIGNAL_INSERT_HEAD = ("INSERT INTO sample.telemetry (user_id, prosthesis_type, muscle_group, "
                       "signal_frequency, signal_duration, signal_amplitude, signal_time) VALUES (")
 
+_STATEMENT_END = "');"
 # Possessive, so that long values need no backtracking.
 _QUOTED = r"'((?:[^']++|'')*+)'"
 _CRM_STATEMENT = ("^" + CRM_INSERT_HEAD.replace("(", r"\(").replace(")", r"\)").replace(".", r"\.")
@@ -53,25 +54,30 @@ def write_script(statements: DataFrame, path: str) -> None:
 
 
 def parse_crm_statements(lines: DataFrame, text_col: str = "value") -> DataFrame:
-    """Typed CRM rows from quoted statements. A line that is not such a statement,
+    """Typed CRM rows from quoted statements. Text that is not such a statement,
     or whose id or age is not an integer, fails the whole import."""
-    line = F.col(text_col)
-    ok = line.rlike(_CRM_STATEMENT)
-    checked = F.when(ok, line).otherwise(
-        F.raise_error(F.concat(F.lit("not a CRM insert statement: "), F.coalesce(line, F.lit("NULL")))))
-    fields = [F.replace(F.regexp_extract(checked, _CRM_STATEMENT, i + 1), F.lit("''"), F.lit("'"))
-              for i in range(len(CRM_COLUMNS))]
+    statement = F.col(text_col)
+    checked = F.when(statement.rlike(_CRM_STATEMENT), statement).otherwise(
+        F.raise_error(F.concat(F.lit("not a CRM insert statement: "), F.coalesce(statement, F.lit("NULL")))))
+    values = lines.select(F.regexp_extract_all(checked, F.lit(_QUOTED), F.lit(1)).alias("_values"))
     out = []
-    for c, v in zip(CRM_COLUMNS, fields):
+    for i, c in enumerate(CRM_COLUMNS):
+        v = F.replace(F.col("_values")[i], F.lit("''"), F.lit("'"))
         if c in ("id", "age"):
             parsed = parse_int32_strict(v)
             out.append(F.when(parsed.isNotNull(), parsed).otherwise(
                 F.raise_error(F.concat(F.lit(f"{c} is not an integer: "), v)).cast("int")).alias(c))
         else:
             out.append(v.alias(c))
-    return lines.select(*out)
+    return values.select(*out)
 
 
 def read_crm_script(spark: SparkSession, path: str) -> DataFrame:
-    """Load a quoted CRM script back into typed rows."""
-    return parse_crm_statements(spark.read.text(path))
+    """Load a quoted CRM script back into typed rows.
+
+    A value may hold line breaks, so statements are told apart by their closing
+    mark and line break together. A value that holds just that text fails the import."""
+    pieces = spark.read.option("lineSep", _STATEMENT_END + "\n").text(path)
+    closed = F.when(F.endswith("value", F.lit(_STATEMENT_END)), F.col("value")) \
+        .otherwise(F.concat("value", F.lit(_STATEMENT_END)))
+    return parse_crm_statements(pieces.select(closed.alias("value")))

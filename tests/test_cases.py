@@ -237,9 +237,9 @@ def test_csv_files_read_by_header_name(spark, tmp_path):
     df = csv_source.read_csv_files(spark, [str(good), str(empty)], ["id", "name", "email", "age"])
     rows = [(r["file_name"], r["id"], r["name"], r["email"], r["age"])
             for r in df.orderBy("line_order").collect()]
-    assert rows == [("crm_1.csv", "1", 'Say "hi"', "a@x", None),
-                    ("crm_1.csv", "2", "two\nlines", "b@x", None),
-                    ("crm_1.csv", "3", None, "c@x", None)]
+    assert rows == [(f"file:{good}", "1", 'Say "hi"', "a@x", None),
+                    (f"file:{good}", "2", "two\nlines", "b@x", None),
+                    (f"file:{good}", "3", None, "c@x", None)]
 
 
 def test_insert_script_round_trip_through_a_file(spark, tmp_path):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from limbstat.plans import ingest
 from limbstat.schemas import CRM, SIGNALS
+from limbstat.sources.insert_script import crm_statements, read_crm_script, write_script
 from limbstat.sources.tables import read_stored
 
 CRM_HEADER = "id,name,email,age,gender,country,address,phone\n"
@@ -23,7 +24,7 @@ def test_crm_files_append_and_reject(spark, tmp_path):
     empty.write_text("", encoding="utf-8")
     table = str(tmp_path / "crm_table")
     rejected = ingest.load_crm_files(spark, [str(good), str(bad), str(empty)], table)
-    assert [(r["file_name"], r["problems"]) for r in rejected.collect()] == [("crm_b.csv", 1)]
+    assert [(r["file_name"], r["problems"]) for r in rejected.collect()] == [(f"file:{bad}", 1)]
     rows = read_stored(spark, table, CRM).collect()
     assert len(rows) == 2 and all(r["address"] == "1 Main St, Town" for r in rows)
     ingest.load_crm_files(spark, [str(good)], table)
@@ -40,7 +41,7 @@ def test_telemetry_files_continue_ids(spark, tmp_path):
     broken.write_text(header + "2025-01-01 10:00:00,7.0,arm,biceps,1,80\n", encoding="utf-8")
     table = str(tmp_path / "signals")
     rejected = ingest.load_telemetry_files(spark, [str(first), str(broken)], table)
-    assert [r["file_name"] for r in rejected.collect()] == ["sig_2.csv"]
+    assert [r["file_name"] for r in rejected.collect()] == [f"file:{broken}"]
     ingest.load_telemetry_files(spark, [str(first)], table)
     rows = read_stored(spark, table, SIGNALS).orderBy("id").collect()
     assert [r["id"] for r in rows] == [1, 2, 3, 4]
@@ -49,3 +50,32 @@ def test_telemetry_files_continue_ids(spark, tmp_path):
     assert rows[1]["user_id"] == 6 and rows[1]["muscle_group"] is None
     assert all(r["signal_duration"] is None for r in rows)
     assert read_stored(spark, table, SIGNALS).where(F.col("user_id") == 5).count() == 2
+
+
+def test_files_of_one_name_load_apart(spark, tmp_path):
+    # Made-up customer files in two folders; only the second is malformed.
+    paths = []
+    for folder, age in (("a b", "30"), ("b", "old")):
+        (tmp_path / folder).mkdir()
+        paths.append(tmp_path / folder / "crm.csv")
+        paths[-1].write_text(CRM_HEADER + f"1,Ann,a@x,{age},,,,\n", encoding="utf-8")
+    table = str(tmp_path / "crm_table")
+    rejected = ingest.load_crm_files(spark, [str(p) for p in paths], table, multi_line=False)
+    assert [r["file_name"] for r in rejected.collect()] == [f"file:{paths[1]}"]
+    assert [r["age"] for r in read_stored(spark, table, CRM).collect()] == [30]
+
+
+def test_empty_files_load_nothing(spark, tmp_path):
+    empty = tmp_path / "crm.csv"
+    empty.write_text("", encoding="utf-8")
+    table = str(tmp_path / "crm_table")
+    assert ingest.load_crm_files(spark, [str(empty)], table).count() == 0
+    assert read_stored(spark, table, CRM).count() == 0
+
+
+def test_script_round_trip_keeps_line_breaks(spark, tmp_path):
+    rows = [(1, "Ann", "a@x", 30, "", "", "1 Main St\nTown, 'Old'", "0"), (2, "B', 'o", "", 5, "", "", "\n", "")]
+    crm = spark.createDataFrame(rows, CRM)
+    path = str(tmp_path / "script")
+    write_script(crm_statements(crm), path)
+    assert sorted(tuple(r) for r in read_crm_script(spark, path).collect()) == rows
