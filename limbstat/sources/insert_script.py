@@ -76,7 +76,8 @@ def read_crm_script(spark: SparkSession, path: str) -> DataFrame:
     """Load a quoted CRM script back into typed rows.
 
     A value may hold line breaks, so statements are told apart by their closing
-    mark and line break together. A value that holds just that text fails the import."""
+    mark and line break together. A value that holds just that text fails the
+    import, and so does a script with Windows line ends."""
     pieces = spark.read.option("lineSep", _STATEMENT_END + "\n").text(path)
     closed = F.when(F.endswith("value", F.lit(_STATEMENT_END)), F.col("value")) \
         .otherwise(F.concat("value", F.lit(_STATEMENT_END)))
