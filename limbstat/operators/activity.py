@@ -11,8 +11,11 @@ _MICROS_PER_MINUTE = 60_000_000
 
 
 def micros_between(start, end):
-    """Microseconds from ``start`` to ``end``; time-zone free for TIMESTAMP_NTZ."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds from ``start`` to ``end``, both without time zone, whatever the session's zone."""
+    gap = end - start
+    part = lambda name: F.extract(F.lit(name), gap)
+    minutes = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * _MICROS_PER_MINUTE + (part("SECOND") * 1_000_000).cast("long")
 
 
 def exact_double_mean(total, count):

@@ -56,6 +56,26 @@ def publish_run(numbered: DataFrame, history_path: str, run_date: dt.date) -> No
         clear_partition(spark, history_path, MART_HISTORY, "run_date", run_date.isoformat())
 
 
+def publish_dates(runs: DataFrame, history_path: str, run_dates: list[dt.date]) -> None:
+    """Write the mart rows of several run dates, told by ``run_date``, in one commit.
+
+    Serial ids run through the whole history in the order of its dates, so rows
+    of later dates that are not published now are written again with new ids."""
+    spark = runs.sparkSession
+    ensure_table(spark, history_path, MART_HISTORY, ["run_date"])
+    history = read_stored(spark, history_path, MART_HISTORY)
+    day = F.col("run_date")
+    later = history.where((day > F.lit(min(run_dates))) & ~day.isin(run_dates)).drop("id")
+    numbered = number_rows(checked_mart(runs).unionByName(later),
+                           [F.col(k).asc_nulls_first() for k in ("run_date", *MART_KEYS)],
+                           start=history.where(day < F.lit(min(run_dates))).count() + 1)
+    emptied = (history.where(day.isin(run_dates)).select(day).distinct()
+               .join(numbered.select(day).distinct(), "run_date", "left_anti").collect())
+    replace_partitions(numbered.select(*HISTORY_COLUMNS), history_path, ["run_date"])
+    for row in emptied:
+        clear_partition(spark, history_path, MART_HISTORY, "run_date", row["run_date"].isoformat())
+
+
 def read_history(spark: SparkSession, history_path: str, latest_only: bool = False) -> DataFrame:
     """Every published run, or only the one with the latest run date."""
     history = read_stored(spark, history_path, MART_HISTORY)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbstat.operators import activity as act
+from limbstat.operators import cdc, history
 from limbstat.operators import mart as mart_ops
+from limbstat.plans.cdc import DECODE_CHANGE_MESSAGES_SQL
 from limbstat.tables import read_table
 
 
@@ -142,3 +144,25 @@ SELECT user_id, min(signal_time) AS session_start, max(signal_time) AS session_e
        count(*) AS readings, count(DISTINCT muscle_group) AS muscle_groups
 FROM f GROUP BY user_id, sid
 """
+
+
+def readings_with_customer_version(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading with the customer's age, gender and country as they were
+    when the signal was taken, and the change message that set them."""
+    readings = read_table(spark, root, "signal_readings", ["id", "user_id", "signal_time"])
+    messages = read_table(spark, root, "change_messages", ["msg_offset", "value"])
+    return history.with_version_in_force(readings, cdc.decode_change_messages(messages))
+
+
+READINGS_WITH_CUSTOMER_VERSION_SQL = f"""
+WITH v AS (
+  SELECT * FROM ({DECODE_CHANGE_MESSAGES_SQL}) d
+  QUALIFY row_number() OVER (PARTITION BY id, ts ORDER BY msg_offset DESC) = 1
+)
+SELECT r.id, r.user_id, r.signal_time,
+  CASE WHEN v.is_deleted = 0 THEN v.msg_offset END AS msg_offset,
+  CASE WHEN v.is_deleted = 0 THEN v.age END AS age,
+  CASE WHEN v.is_deleted = 0 THEN v.gender END AS gender,
+  CASE WHEN v.is_deleted = 0 THEN v.country END AS country
+FROM signal_readings r ASOF LEFT JOIN v ON r.user_id = v.id AND r.signal_time >= v.ts
+"""

@@ -7,14 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limbstat.operators import publish
+from limbstat.operators import cdc, history, publish
 from limbstat.operators import reports as rep
-from limbstat.plans.mart import build_signal_mart
+from limbstat.plans.cdc import DECODE_CHANGE_MESSAGES_SQL
+from limbstat.plans.mart import SIGNAL_READ_COLUMNS, build_signal_mart
 from limbstat.session import scratch_path
 from limbstat.tables import read_table
 
 REPORT_RUN_DATE = dt.date(2025, 1, 1)
 PUBLISH_RUNS = [dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 2)]
+BACKFILL_RUNS = [*(dt.date(2024, month, 1) for month in range(2, 13)), dt.date(2025, 1, 1)]
 
 
 def publish_mart_runs(spark: SparkSession, root: str, history_path: str | None = None,
@@ -29,6 +31,20 @@ def publish_mart_runs(spark: SparkSession, root: str, history_path: str | None =
     return publish.read_history(spark, history_path)
 
 
+def backfill_mart_history(spark: SparkSession, root: str, history_path: str | None = None,
+                          run_dates: list[dt.date] | None = None) -> DataFrame:
+    """Publish the mart as it stood at each month start, with the customers and
+    readings known by then, and return the history. Run dates that the history
+    already holds are replaced."""
+    history_path = history_path or scratch_path(spark, "mart-backfill")
+    messages = read_table(spark, root, "change_messages", ["msg_offset", "value"])
+    readings = read_table(spark, root, "signal_readings", SIGNAL_READ_COLUMNS)
+    run_dates = run_dates or BACKFILL_RUNS
+    runs = history.mart_on_dates(cdc.decode_change_messages(messages), readings, run_dates)
+    publish.publish_dates(runs, history_path, run_dates)
+    return publish.read_history(spark, history_path)
+
+
 def report_mart(spark: SparkSession, root: str, run_date: dt.date = REPORT_RUN_DATE) -> DataFrame:
     """The mart as published for a single run date, with its serial ids."""
     return publish.numbered_run(build_signal_mart(spark, root), run_date)
@@ -114,6 +130,42 @@ SELECT CAST(row_number() OVER (ORDER BY run_date, user_id NULLS FIRST,
        * FROM runs
 """
 
+
+def _mean_sql(total: str, count: str, units: int) -> str:
+    """An exact mean, rounded half away from zero, of a sum in 1/units."""
+    scaled = f"CAST({total} * {units} AS HUGEINT) * {10_000 // units}"
+    return (f"CAST(CAST(CASE WHEN coalesce({count}, 0) = 0 THEN 0 ELSE sign({total}) * "
+            f"((2 * abs({scaled}) + {count}) // (2 * {count})) END AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4))")
+
+
+BACKFILL_MART_HISTORY_SQL = f"""
+WITH runs AS (
+  SELECT CAST(range AS DATE) AS run_date
+  FROM range(TIMESTAMP '2024-02-01', TIMESTAMP '2025-01-02', INTERVAL 1 MONTH)
+), c AS (
+  SELECT run_date, id, name, email, is_deleted
+  FROM runs JOIN ({DECODE_CHANGE_MESSAGES_SQL}) d ON d.ts <= run_date
+  QUALIFY row_number() OVER (PARTITION BY run_date, id ORDER BY ts DESC, msg_offset DESC) = 1
+), g AS (
+  SELECT run_date, user_id, prosthesis_type, muscle_group, max(signal_time) AS last_signal_time,
+    sum(signal_frequency) AS sf, count(signal_frequency) AS nf,
+    sum(signal_duration) AS sd, count(signal_duration) AS nd,
+    sum(signal_amplitude) AS sa, count(signal_amplitude) AS na
+  FROM runs JOIN signal_readings ON signal_time IS NULL OR signal_time <= run_date
+  GROUP BY ALL
+), m AS (
+  SELECT c.run_date, c.id AS user_id, c.name AS user_name, c.email, prosthesis_type, muscle_group,
+    {_mean_sql('sf', 'nf', 1)} AS avg_signal_frequency,
+    {_mean_sql('sd', 'nd', 1)} AS avg_signal_duration,
+    {_mean_sql('sa', 'na', 10_000)} AS avg_signal_amplitude, last_signal_time
+  FROM c LEFT JOIN g ON g.run_date = c.run_date AND g.user_id = c.id
+  WHERE c.is_deleted = 0
+)
+SELECT CAST(row_number() OVER (ORDER BY run_date, user_id NULLS FIRST,
+                                        prosthesis_type NULLS FIRST, muscle_group NULLS FIRST) AS BIGINT) AS id, *
+FROM m
+"""
+
 _REPORT_COLUMNS_SQL = ("id, user_id, user_name, email, prosthesis_type, muscle_group, "
                        "avg_signal_frequency, avg_signal_duration, avg_signal_amplitude, "
                        "last_signal_time")

@@ -20,6 +20,7 @@ CASES = [
     (activity.prosthesis_usage_by_country, activity.PROSTHESIS_USAGE_BY_COUNTRY_SQL),
     (activity.late_signal_readings, activity.LATE_SIGNAL_READINGS_SQL),
     (activity.user_signal_sessions, activity.USER_SIGNAL_SESSIONS_SQL),
+    (activity.readings_with_customer_version, activity.READINGS_WITH_CUSTOMER_VERSION_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ CASES = [
     (reports.report_display_rows, reports.REPORT_DISPLAY_ROWS_SQL),
     (reports.report_request_stats, reports.REPORT_REQUEST_STATS_SQL),
     (reports.publish_mart_runs, reports.PUBLISH_MART_RUNS_SQL),
+    (reports.backfill_mart_history, reports.BACKFILL_MART_HISTORY_SQL),
 ]
 
 
