@@ -93,11 +93,11 @@ def conform_signals(lines: DataFrame) -> DataFrame:
 
 def load_signal_lines(lines: DataFrame, last_id: int) -> DataFrame:
     """Typed rows of every accepted signal file, numbered after ``last_id`` in
-    (file_name, feed_row_id) order."""
+    (file_name, feed_row_id) order, with their file name."""
     typed = conform_signals(accepted_lines(lines, signal_problems(lines)))
     numbered = number_rows(typed, [F.col("file_name").asc(), F.col("feed_row_id").asc()],
                            name="id", start=last_id + 1)
-    return numbered.select("feed_row_id", "id", *SIGNAL_COLUMNS)
+    return numbered.select("feed_row_id", "id", *SIGNAL_COLUMNS, "file_name")
 
 
 def coerce_signals(lines: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def load_crm_csv(spark: SparkSession, root: str) -> DataFrame:
 def load_telemetry_csv(spark: SparkSession, root: str) -> DataFrame:
     """The rows the telemetry feed appends, with ids continuing the signal table."""
     last = read_table(spark, root, "signal_readings", ["id"]).agg(F.max("id")).first()[0] or 0
-    return ingest.load_signal_lines(_signal_feed(spark, root), int(last))
+    return ingest.load_signal_lines(_signal_feed(spark, root), int(last)).drop("file_name")
 
 
 def export_crm_insert_script(spark: SparkSession, root: str) -> DataFrame:
