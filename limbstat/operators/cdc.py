@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from limbstat.functions.keys import change_time, delete_flag, month_bucket_of_millis
 from limbstat.operators.serial import number_rows
-from limbstat.schemas import CHANGE_PAYLOAD, CRM, CRM_COLUMNS, CRM_TEXT_COLUMNS
+from limbstat.schemas import CHANGE_ENVELOPE, CHANGE_PAYLOAD, CRM, CRM_COLUMNS, CRM_TEXT_COLUMNS
 
 REPLICA_VALUE_COLUMNS = ["name", "email", "age", "gender", "country", "address", "phone"]
 
@@ -162,6 +162,22 @@ def version_history(decoded: DataFrame, offset_col: str = "msg_offset") -> DataF
 
 # --- change envelopes -----------------------------------------------------------
 
+def parse_envelopes(messages: DataFrame, offset_col: str = "msg_offset",
+                    value_col: str = "value") -> DataFrame:
+    """Change events from JSON text; what is not a JSON object gives no row."""
+    text = _payload_text(F.col(value_col))
+    return (messages.where(is_json_object(F.col(value_col)))
+            .select(offset_col, F.from_json(text, CHANGE_ENVELOPE).alias("_e"))
+            .select(offset_col, "_e.*"))
+
+
+def decode_envelopes(messages: DataFrame, include: list[tuple[str, str]], prefix: str,
+                     offset_col: str = "msg_offset") -> DataFrame:
+    """Replica rows from the JSON text of change events of the listed tables."""
+    routed = route_envelopes(parse_envelopes(messages, offset_col), include, prefix)
+    return decode_unwrapped(unwrap_envelopes(routed, offset_col), offset_col)
+
+
 def route_envelopes(envelopes: DataFrame, include: list[tuple[str, str]],
                     prefix: str) -> DataFrame:
     """Events of the listed (schema, table) pairs, exact and case-sensitive,

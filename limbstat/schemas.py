@@ -82,3 +82,15 @@ CHANGE_PAYLOAD = T.StructType([
     T.StructField("__ts_ms", T.LongType()),
     T.StructField("__deleted", T.StringType()),
 ])
+
+# A change event before flattening. Its rows hold wide integers, so that one
+# number beyond 32 bits does not void the whole row.
+_ENVELOPE_ROW = T.StructType([f for f in CHANGE_PAYLOAD.fields if f.name in CRM_COLUMNS])
+CHANGE_ENVELOPE = T.StructType([
+    T.StructField("before", _ENVELOPE_ROW),
+    T.StructField("after", _ENVELOPE_ROW),
+    T.StructField("source", T.StructType([T.StructField("schema", T.StringType()),
+                                          T.StructField("table", T.StringType())])),
+    T.StructField("op", T.StringType()),
+    T.StructField("ts_ms", T.LongType()),
+])

@@ -11,6 +11,9 @@ cannot revive a deleted customer."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,16 +65,34 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     write_batch(cdc.change_message_rejects(batch), _rejects(store), batch_id)
 
 
-def start_replication(messages: DataFrame, store: str, checkpoint: str,
-                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the replication stream over a streaming DataFrame of (msg_offset, value)."""
+def apply_envelopes(batch: DataFrame, batch_id: int, store: str, include: list[tuple[str, str]],
+                    prefix: str) -> None:
+    """As :func:`apply_batch`, for the JSON text of change events that are not yet
+    flattened. Messages without a value are markers of removed keys, not rejects."""
+    write_batch(cdc.decode_envelopes(batch, include, prefix), log_path(store), batch_id)
+    write_batch(cdc.change_message_rejects(batch.where("value is not null")), _rejects(store), batch_id)
+
+
+def start_replication(messages: DataFrame, store: str, checkpoint: str, available_now: bool = True,
+                      processing_time: str | None = None,
+                      apply: Callable[[DataFrame, int, str], None] = apply_batch) -> StreamingQuery:
+    """Start the replication stream over a streaming DataFrame of (msg_offset, value).
+
+    ``apply`` decodes a micro-batch into the store."""
     writer = (messages.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, store)))
+              .foreachBatch(lambda df, batch_id: apply(df, batch_id, store)))
     writer = writer.trigger(processingTime=processing_time) if processing_time \
         else writer.trigger(availableNow=available_now)
     return writer.start()
 
 
+def start_envelope_replication(messages: DataFrame, store: str, checkpoint: str, include: list[tuple[str, str]],
+                               prefix: str, **trigger) -> StreamingQuery:
+    """Start the replication stream over raw change events of the listed (schema, table) pairs."""
+    return start_replication(messages, store, checkpoint, **trigger,
+                             apply=partial(apply_envelopes, include=include, prefix=prefix))
+
+
 def read_replica(spark: SparkSession, store: str) -> DataFrame:
     """The merged replica: newest version per (id, month), delete markers kept."""
     return cdc.latest_per_month(read_versions(spark, store, DECODED))

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from limbstat.functions import text
 from limbstat.operators import activity, cdc, publish
 from limbstat.plans.mart import build_signal_mart
@@ -83,3 +85,31 @@ def test_time_text_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert tuple(found) == ("2025-03-09T02:30:00", "2025-03-09 02:30:00.250000", "2025-03-09 02:30:00")
+
+
+def test_raw_events_that_are_broken_do_not_stop_the_replica(spark, tmp_path):
+    source = '"source":{"schema":"crm","table":"customers"}'
+    batch = spark.createDataFrame([
+        (1, f'{{"after":{{"id":1,"name":"a","age":3000000000}},{source},"op":"c","ts_ms":1000}}'),
+        (2, f'{{"payload":{{"before":{{"id":2}},{source},"op":"d","ts_ms":2000}}}}'),
+        (3, '{"after":{"id":3},"source":{"schema":"crm","table":"orders"},"op":"c","ts_ms":1}'),
+        (4, "not JSON"), (5, None)], "msg_offset long, value string")
+    store = str(tmp_path)
+    for _ in range(2):
+        replica.apply_envelopes(batch, 0, store, [("crm", "customers")], "crm")
+    found = {r["id"]: (r["name"], r["age"], r["is_deleted"]) for r in replica.read_replica(spark, store).collect()}
+    assert found == {1: ("a", 0, 0), 2: ("", 0, 1)}
+    assert [r["msg_offset"] for r in replica.read_rejects(spark, store).collect()] == [4]
+
+
+def test_backfilled_dates_can_be_published_again(spark, sf001, tmp_path):
+    path = str(tmp_path / "history")
+    mart = build_signal_mart(spark, sf001).orderBy("user_id", "prosthesis_type", "muscle_group").limit(2)
+    days = [dt.date(2025, 1, d) for d in (1, 2, 3)]
+    runs = [mart.withColumn("run_date", F.lit(d)) for d in days]
+    publish.publish_dates(runs[0].unionByName(runs[1]).unionByName(runs[2]), path, days)
+    assert _ids(spark, path) == {1: [1, 2], 2: [3, 4], 3: [5, 6]}
+    publish.publish_dates(runs[1].limit(1), path, days[1:2])
+    assert _ids(spark, path) == {1: [1, 2], 2: [3], 3: [4, 5]}
+    publish.publish_dates(runs[0].where("false"), path, days[:1])
+    assert _ids(spark, path) == {2: [1], 3: [2, 3]}
