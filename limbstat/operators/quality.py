@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,18 +53,17 @@ def email_key_collisions(crm: DataFrame) -> DataFrame:
     return shared_values(with_safe, "safe_email", "email", "emails")
 
 
-def _unpivot_text(df: DataFrame, columns: list[str], as_text: dict) -> DataFrame:
-    pairs = [F.struct(F.lit(c).alias("column_name"), as_text.get(c, F.col(c).cast("string")).alias("value"))
-             for c in columns]
+def _unpivot_text(df: DataFrame, columns: list[str]) -> DataFrame:
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
     return df.select(F.explode(F.array(*pairs)).alias("p")).select("p.column_name", "p.value")
 
 
-def text_profile(df: DataFrame, columns: list[str], as_text: dict | None = None) -> DataFrame:
+def text_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column: NULL count, '' count and distinct non-NULL count.
 
     Columns are unpivoted into (column, value) pairs and counted per distinct
     pair first, so one shuffle both removes repeats and yields every figure."""
-    pairs = _unpivot_text(df, columns, as_text or {})
+    pairs = _unpivot_text(df, columns)
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     return (per_value.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
@@ -80,23 +81,18 @@ def crm_profile(crm: DataFrame, columns: list[str]) -> DataFrame:
 def signal_profile(readings: DataFrame, columns: list[str]) -> DataFrame:
     """Missing values, distinct values and range per signal column.
 
-    Ranges are taken in each column's own order (numbers, times) in one
-    aggregation, then written as text: integers in base 10, amplitude with
-    four decimals, times with six fraction digits."""
-    def fmt(c):
-        dtype = dict(readings.dtypes)[c]
-        if dtype.startswith("timestamp"):
-            return lambda x: full_timestamp_text(x)
-        return lambda x: x.cast("string")
-
-    ranges = readings.agg(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 fmt(c)(F.min(c)).alias("min_value"),
-                 fmt(c)(F.max(c)).alias("max_value")).alias(c)
-        for c in columns])
-    range_rows = ranges.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("r")) \
-        .select("r.column_name", "r.min_value", "r.max_value")
-    counts = text_profile(readings, columns, {c: fmt(c)(F.col(c)) for c in columns})
-    return (counts.join(range_rows, "column_name")
-            .select("column_name", F.col("null_count").cast("long"), "distinct_count",
-                    "min_value", "max_value"))
+    Each column is read and counted by value on its own, in its own type, so
+    only distinct values are shuffled and every figure follows from their counts.
+    Ranges are written as text: integers in base 10, amplitude with four
+    decimals, times with six fraction digits."""
+    def profile(name: str, dtype: str) -> DataFrame:
+        text = full_timestamp_text if dtype.startswith("timestamp") else lambda x: x.cast("string")
+        value = F.col(name)
+        return (readings.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).agg(
+            F.coalesce(F.sum(F.when(value.isNull(), F.col("_n"))), F.lit(0)).alias("null_count"),
+            F.count(value).alias("distinct_count"), F.min(value).alias("_min"), F.max(value).alias("_max"))
+            .select(F.lit(name).alias("column_name"), "null_count", "distinct_count",
+                    text(F.col("_min")).alias("min_value"), text(F.col("_max")).alias("max_value")))
+
+    types = dict(readings.dtypes)
+    return reduce(DataFrame.unionAll, [profile(c, types[c]) for c in columns])
