@@ -81,13 +81,17 @@ def _names(documents: DataFrame, window: int) -> DataFrame:
 
 def _hold_back_repeats(passages: list[tuple]) -> list[tuple]:
     """Of equal passages keep the text of the earliest only. The others are
-    known to be repeats; they go on without text, dealt by their document."""
-    passages.sort(key=lambda p: (p[0], p[5], p[1], p[3]))
-    kept, last = [], None
+    known to be repeats; they go on without text, dealt by their document.
+    The earliest one read again from a copy of its row is no repeat and adds nothing."""
+    passages.sort(key=lambda p: (p[0], p[5], *p[1:4]))
+    kept, last, earliest = [], None, None
     for passage in passages:
         key, order, row, start, windows, content = passage
-        kept.append((row, order, row, start, windows, None) if (key, content) == last else passage)
-        last = (key, content)
+        if (key, content) != last:
+            kept.append(passage)
+            last, earliest = (key, content), (row, start)
+        elif (row, start) != earliest:
+            kept.append((row, order, row, start, windows, None))
     return kept
 
 
@@ -168,8 +172,10 @@ def _repeated_words(passages: DataFrame, shards: int, window: int) -> DataFrame:
     def search(table: pa.Table) -> pa.Table:
         known = pa.compute.is_null(table["passage"])
         whole, rest = table.filter(known), table.filter(pa.compute.invert(known))
-        number, k = locate_repeats(rest["passage"].combine_chunks(), rest["order"].to_numpy(),
-                                   rest["start"].to_numpy(), window).T
+        # Different texts of one doc_id, or without any, are documents of their own.
+        _, document = np.unique(np.stack([rest["order"].to_numpy(), rest["row"].to_numpy()], axis=1),
+                                axis=0, return_inverse=True)
+        number, k = locate_repeats(rest["passage"].combine_chunks(), document, rest["start"].to_numpy(), window).T
         rows = np.concatenate([whole["row"].to_numpy(), rest["row"].to_numpy()[number]])
         low = np.concatenate([whole["start"].to_numpy(), rest["start"].to_numpy()[number] + k])
         high = np.concatenate([whole["start"].to_numpy() + whole["windows"].to_numpy(), low[len(whole):] + 1])
@@ -191,7 +197,8 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     earlier; this is judged on the texts as they came. White space after a
     removed word goes with it. Null texts stay null and have no words. Rows
     without doc_id come after all others. Rows with the same doc_id and text
-    count as one document, so neither is a repeat of the other."""
+    count as one document, so neither is a repeat of the other; different texts
+    of one doc_id have a fixed order."""
     kept = [c for c in documents.columns if c not in ("n_words", "n_removed")]
     rest = F.struct(*[c for c in kept if c != "text"])
     documents = documents.select("text", rest.alias("rest"), F.xxhash64("doc_id", "text").alias("_row"),

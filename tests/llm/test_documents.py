@@ -78,6 +78,20 @@ def test_repeated_passages_equal_a_plain_scan(odd, empty, monkeypatch):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_copies_of_a_row_keep_their_text(spark):
+    text = lambda name, n=40: " ".join(f"{name}{k}" for k in range(n))
+    shared = text("shared", 25)
+    rows = [(1, text("a")), (1, text("a")), (None, text("b")), (None, text("b")), (2, text("a")),
+            (None, f"{shared} {text('c')}"), (None, f"{shared} {text('d')}"), (None, f"{shared} {text('d')}")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 8):
+        found = substring_dedup.remove_repeats(documents.repartition(parts)).collect()
+        removed = lambda word: [r["n_removed"] for r in found if r["doc_id"] is None and word in (r["text"] or "")]
+        assert sorted((r["doc_id"], r["n_removed"]) for r in found if r["doc_id"]) == [(1, 0), (1, 0), (2, 40)]
+        assert removed("b0") == [0, 0]
+        assert (removed("c0"), removed("d0")) in (([0], [25, 25]), ([25], [0, 0]))
+
+
 def test_languages_of_odd_texts(spark, odd, empty):
     # Made-up sentences of two invented languages.
     known = [(f"the thing was {k} with them", "aa") for k in range(20)] + \
