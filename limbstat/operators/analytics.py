@@ -7,7 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from limbstat.operators.components import connected_components
@@ -147,20 +147,23 @@ def anomaly_scores(readings: DataFrame, threshold: float = 5.0, accuracy: int =
                          score.alias("anomaly_score"), (score > threshold).alias("is_anomaly"))
 
 
-def user_profiles(readings: DataFrame, width: int = 64) -> DataFrame:
-    """Per user: share of readings and mean amplitude and frequency in each of
-    ``width`` cells, to which all muscle groups are dealt by hash; 0 where the
-    user has none."""
-    cells = (readings.where(F.col("user_id").isNotNull())
-             .groupBy("user_id", F.pmod(F.xxhash64("muscle_group"), F.lit(width)).cast("int").alias("cell"))
+def user_profiles(readings: DataFrame) -> DataFrame:
+    """Per user: share of readings, mean amplitude and mean frequency in each
+    muscle group, every group having three places of its own in the order of
+    their names; 0 where the user has none."""
+    names = readings.where(F.col("muscle_group").isNotNull()).select("muscle_group").distinct()
+    groups = cut_lineage(names.select("muscle_group", (F.row_number().over(Window.orderBy("muscle_group")) - 1)
+                                      .alias("place")))
+    width = max(1, groups.count())
+    cells = (readings.where(F.col("user_id").isNotNull()).groupBy("user_id", "muscle_group")
              .agg(F.count(F.lit(1)).cast("double").alias("n"),
-                  F.count("muscle_group").cast("double").alias("named"),
                   F.coalesce(F.avg(F.col("signal_amplitude").cast("double")), F.lit(0.0)).alias("amplitude"),
-                  F.coalesce(F.avg(F.col("signal_frequency").cast("double")), F.lit(0.0)).alias("frequency")))
+                  F.coalesce(F.avg(F.col("signal_frequency").cast("double")), F.lit(0.0)).alias("frequency"))
+             .join(groups, "muscle_group", "left"))
     users = cells.groupBy("user_id").agg(
         F.sum("n").alias("total"),
-        F.map_from_entries(F.collect_list(F.when(F.col("named") > 0, F.struct(
-            "cell", F.array("named", "amplitude", "frequency"))))).alias("cells"))
+        F.map_from_entries(F.collect_list(F.when(F.col("place").isNotNull(), F.struct(
+            "place", F.array("n", "amplitude", "frequency"))))).alias("cells"))
     none = F.array(*[F.lit(0.0)] * 3)
     profile = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.transform(
         F.coalesce(F.try_element_at("cells", i), none), lambda x, k: F.when(k == 0, x / F.col("total")).otherwise(x))))
@@ -171,8 +174,11 @@ def cluster_users(readings: DataFrame, k: int = 6, seed: int = 11, max_iter: int
                   tol: float = 1e-6) -> DataFrame:
     """Users grouped by similar profiles with k-means, iterated until the
     centres move less than ``tol``; fails if ``max_iter`` rounds do not settle them."""
-    profiles = cut_lineage(user_profiles(readings)).select("user_id", array_to_vector("profile").alias("_raw"))
-    scale = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
+    dense = user_profiles(readings).select("user_id", array_to_vector("profile").alias("_profile"))
+    # The assembler stores vectors that are mostly zeros as sparse ones; centring would fill them again.
+    sparse = VectorAssembler(inputCols=["_profile"], outputCol="_raw").transform(dense)
+    profiles = cut_lineage(sparse.select("user_id", "_raw"))
+    scale = StandardScaler(inputCol="_raw", outputCol="_features", withMean=False, withStd=True)
     kmeans = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed,
                     maxIter=max_iter, tol=tol)
     model = Pipeline(stages=[scale, kmeans]).fit(profiles)
@@ -183,7 +189,7 @@ def cluster_users(readings: DataFrame, k: int = 6, seed: int = 11, max_iter: int
     arr = vector_to_array("_features")
     dist = None
     for i, centre in enumerate(centres):
-        d = F.sqrt(F.aggregate(F.zip_with(arr, F.array(*[F.lit(float(x)) for x in centre]),
+        d = F.sqrt(F.aggregate(F.zip_with(arr, F.lit(centre),
                                           lambda a, b: (a - b) * (a - b)),
                                F.lit(0.0), lambda acc, x: acc + x))
         dist = F.when(F.col("cluster") == i, d) if dist is None else dist.when(F.col("cluster") == i, d)

@@ -141,3 +141,15 @@ def test_clusters_assign_every_user(spark, root):
         .select("user_id").distinct().count()
     assert clusters.count() == users
     assert clusters.select("user_id").distinct().count() == users
+
+
+def test_each_muscle_group_counts_by_itself(spark):
+    from limbstat.operators.analytics import cluster_users, user_profiles
+    names = ["deltoid", "hypothenar", *(f"group{k}" for k in range(98))]
+    rows = [(user, name, 50, 2.0) for user, name in enumerate(names)] + [(0, None, 50, 2.0)]
+    readings = spark.createDataFrame(rows, "user_id int, muscle_group string, signal_frequency int, signal_amplitude double")
+    profiles = {r["user_id"]: tuple(r["profile"]) for r in user_profiles(readings).collect()}
+    assert len(set(profiles.values())) == 100
+    assert sorted(profiles[0])[-3:] == [0.5, 2.0, 50.0] and sorted(profiles[1])[-3:] == [1.0, 2.0, 50.0]
+    two = readings.where("user_id < 2 and muscle_group is not null")
+    assert len({r["cluster"] for r in cluster_users(two, k=2).collect()}) == 2
