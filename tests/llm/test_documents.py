@@ -53,10 +53,26 @@ def test_signature_tree_finds_links_across_leaves():
             group = [low if g == high else g for g in group]
         return group
 
-    links = jaccard_join.similar_sets(sets, 75)
+    links, counts = jaccard_join.similar_sets(sets, 75)
     every = [(a, b) for a in range(len(sets)) for b in range(a) if similar(sets[a], sets[b])]
     assert groups(links) == groups(every) and len(links) < len(every)
     assert all(similar(sets[a], sets[b]) for a, b in links)
+    assert counts.tolist() == np.bincount(np.ravel(every), minlength=len(sets)).tolist()
+
+
+def test_every_link_counts_once(spark, monkeypatch):
+    rows = [row[:2] for row in odd_documents()]
+    rows += [rows[0], (None, rows[0][1])]
+    sets = [shingles(text) if doc_id is not None else set() for doc_id, text in rows]
+    similar = lambda a, b: bool(a) and 100 * len(a & b) >= 75 * len(a | b)
+    expected = sorted((-1 if row[0] is None else row[0], sum(similar(own, s) for s in sets) - bool(own))
+                      for row, own in zip(rows, sets))
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for most in (jaccard_join.MEETING_SHINGLES, 300):
+        monkeypatch.setattr(jaccard_join, "MEETING_SHINGLES", most)
+        found = jaccard_join.jaccard_components(documents).collect()
+        assert sorted((-1 if r["doc_id"] is None else r["doc_id"], r["n_links"]) for r in found) == expected
+    assert max(n for _, n in expected) > 10
 
 
 def test_repeated_passages_equal_a_plain_scan(odd, empty, monkeypatch):
