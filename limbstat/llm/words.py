@@ -101,6 +101,20 @@ def find_words(texts: pa.Array, lower: bool = False, inside_word: np.ndarray = _
     return Words(data, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, borders))
 
 
+def joined_words(words: Words, stays: np.ndarray) -> pa.Array:
+    """Each text's words that stay, joined by single spaces."""
+    before = np.concatenate(([0], np.cumsum(stays)))[words.first]
+    # All words but the first of each text bring the space before them.
+    spaces = np.ones(int(before[-1]), dtype=np.int64)
+    spaces[before[:-1][before[1:] > before[:-1]]] = 0
+    starts, sizes = words.starts[stays] - spaces, (words.ends - words.starts)[stays] + spaces
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    data = words.data[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+    data[ends[:-1][spaces == 1]] = 32
+    borders = ends[before]
+    return pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data)).cast(pa.string())
+
+
 def byte_values(data: np.ndarray) -> np.ndarray:
     """The random values of bytes from which range hashes of text are made."""
     return _BYTE_VALUES[data]
