@@ -28,7 +28,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Bytes of the longest word whose minimum is found by scanning.
 SCANNED_BYTES = 400
 # Words whose ids a Python worker remembers before it starts anew, and the longest of them.
-REMEMBERED_WORDS, REMEMBERED_LETTERS = 400_000, 64
+REMEMBERED_WORDS, REMEMBERED_LETTERS = 200_000, 48
 
 # How byte-level tokenizers cut text. The class of white space is spelled out, as
 # the regex module's own one has four control characters more.
