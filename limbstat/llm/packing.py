@@ -88,7 +88,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         found = words.find_words(texts)
         starts, ends, first = self._units(found)
-        hashes, sample, which = np.unique(words.range_hashes(words.byte_values(found.data), starts, ends),
+        hashes, sample, which = np.unique(words.text_hashes(found.data, starts, ends),
                                           return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED_WORDS:
             self.forget()

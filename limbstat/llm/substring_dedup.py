@@ -4,6 +4,8 @@ Every run of ``window`` words that also starts earlier, in a document of smaller
 id or before it in the same one, loses its words. To find such runs without
 comparing all of them:
 
+0. A copy of an earlier document's whole text repeats it from end to end, so
+   only the earliest copy of each text is searched.
 1. Each window is named by the smallest hash of the short word runs in it.
    Equal windows have equal names, and neighbours mostly share theirs, so there
    are few names; those that occur once are out.
@@ -69,6 +71,17 @@ def _named_runs(found: words.Words, hashes: np.ndarray, window: int) -> tuple[np
     return text[heads], start, counts, names[heads], periodic
 
 
+def _later_copies(documents: DataFrame) -> DataFrame:
+    """``_row`` of each row whose whole text an earlier document has, too."""
+    # Two hashes, as a row taken for a copy by mistake would lose all its text.
+    texts = documents.select("_order", "_row", F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), "text").alias("two"))
+    earliest = texts.groupBy("one", "two").agg(F.min(F.struct("_order", "_row")).alias("first"),
+                                               F.max("_row").alias("last"), F.min("_row").alias("least"))
+    several = earliest.where("last > least").select("one", "two", "first._row")
+    return (texts.join(several.withColumnRenamed("_row", "first"), ["one", "two"]).where("_row != first")
+            .select("_row", F.lit(True).alias("_copy")).distinct())
+
+
 def _names(documents: DataFrame, window: int) -> DataFrame:
     def read(batches):
         for batch in words.steps(batches):
@@ -203,7 +216,8 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     rest = F.struct(*[c for c in kept if c != "text"])
     documents = documents.select("text", rest.alias("rest"), F.xxhash64("doc_id", "text").alias("_row"),
                                  F.coalesce("doc_id", F.lit(2**63 - 1)).alias("_order"))
-    names = _names(documents, window)
+    documents = documents.join(cut_lineage(_later_copies(documents)).hint("shuffle_hash"), "_row", "left")
+    names = _names(documents.where("_copy is null"), window)
     recurring = names.groupBy("name").agg(F.sum("n").alias("n")).where("n > 1")
     marks = cut_lineage(names.select("row", "name").join(recurring, "name").groupBy("row").agg(
         F.collect_set("name").alias("names"),
@@ -217,7 +231,9 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         for batch in words.steps(batches):
             found = words.find_words(batch.column("text"))
             texts, removed = batch.column("text"), np.zeros(batch.num_rows, dtype=np.int64)
-            spans = batch.column("_spans").to_pylist()
+            counts = np.diff(found.first)
+            spans = [[{"low": 0, "high": n}] if copy and n >= window else own for n, copy, own in zip(
+                counts.tolist(), batch.column("_copy").to_pylist(), batch.column("_spans").to_pylist())]
             if any(spans):
                 texts = texts.to_pylist()
                 for k, own in enumerate(spans):
@@ -229,7 +245,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
                         removed[k] = len(stays) - stays.sum()
                         texts[k] = _without(texts[k].encode(), found, low, high, stays)
                 texts = pa.array(texts, pa.string())
-            yield pa.record_batch({"text": texts, "rest": batch.column("rest"), "n_words": pa.array(np.diff(found.first)),
+            yield pa.record_batch({"text": texts, "rest": batch.column("rest"), "n_words": pa.array(counts),
                                    "n_removed": pa.array(removed)})
 
     # Both joins take all columns of documents, so that Spark shuffles the texts once for the two.

@@ -49,9 +49,8 @@ class ToxicityModel(NamedTuple):
 def _features(texts: pa.Array) -> list[np.ndarray]:
     """Distinct cells of each text's words and of their first bytes."""
     found = words.find_words(texts, lower=True, inside_word=_LETTERS)
-    values = words.byte_values(found.data)
-    cells = [words.range_hashes(values, found.starts, np.minimum(found.ends, found.starts + size))
-             for size in (*BEGINNINGS, len(values) + 1)]
+    cells = [words.text_hashes(found.data, found.starts, np.minimum(found.ends, found.starts + size))
+             for size in (*BEGINNINGS, len(found.data) + 1)]
     cells = (np.stack(cells, axis=1) >> np.uint64(64 - CELL_BITS)).astype(np.int32)
     return [np.unique(cells[low:high]) for low, high in zip(found.first[:-1], found.first[1:])]
 

@@ -2,8 +2,8 @@
 
 A word is a run of bytes other than space and the ASCII controls 9 to 13;
 texts are UTF-8, so the split never cuts a character. All steps run over the
-bytes of many texts at once. Hashes are polynomial sums of random byte values
-modulo 2**64, so a word's hash is a difference of two running sums.
+bytes of many texts at once. A word's hash mixes its bytes eight at a time with
+their place; a window's is a difference of two running sums over word hashes.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -115,13 +114,29 @@ def joined_words(words: Words, stays: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data)).cast(pa.string())
 
 
-def byte_values(data: np.ndarray) -> np.ndarray:
-    """The random values of bytes from which range hashes of text are made."""
-    return _BYTE_VALUES[data]
+def text_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes data[start:end] for each pair; equal text hashes alike anywhere."""
+    eights = np.ndarray(len(data) + 1, dtype="<u8", buffer=np.append(data, np.zeros(8, dtype=np.uint8)), strides=(1,))
+    sizes = ends - starts
+
+    def block(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        unused = 64 - 8 * np.clip(left, 1, 8).astype(np.uint64)
+        return eights[at] << unused
+
+    found = mix(block(starts, sizes) + sizes.astype(np.uint64) * np.uint64(_BASE))
+    longer = np.flatnonzero(sizes > 8)
+    if len(longer):
+        more = (sizes[longer] - 1) // 8
+        heads = np.cumsum(more) - more
+        place = 1 + np.arange(more.sum()) - np.repeat(heads, more)
+        at, left = np.repeat(starts[longer], more) + 8 * place, np.repeat(sizes[longer], more) - 8 * place
+        blocks = mix(block(at, left) ^ mix(place.astype(np.uint64)))
+        found[longer] = mix(found[longer] + np.add.reduceat(blocks, heads))
+    return found
 
 
 def word_hashes(words: Words) -> np.ndarray:
-    return range_hashes(byte_values(words.data), words.starts, words.ends)
+    return text_hashes(words.data, words.starts, words.ends)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
