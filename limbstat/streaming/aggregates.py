@@ -10,6 +10,8 @@ and ``compact_groups`` folds the log so that reading stays cheap."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,18 +20,37 @@ from limbstat.functions.numeric import exact_mean
 from limbstat.operators import activity
 from limbstat.operators import mart as mart_ops
 from limbstat.schemas import MART_COLUMNS, MART_KEYS, SIGNAL_METRICS, SIGNALS
-from limbstat.streaming.store import (base_path, last_batch, latest_base, log_path, read_versions,
-                                      write_batch)
+from limbstat.streaming.store import (batch_path, compacted_path, finished_batches, folded_upto, last_batch, log_path,
+                                      read_versions, write_batch)
 
 WINDOW_KEYS = ["window_start", "prosthesis_type", "muscle_group"]
 CELL_KEYS = ["user_id", "cell"]
 
 
-def log_groups(groups: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start logging the updated groups of a streaming aggregate under their batch id."""
+def log_groups(groups: DataFrame, store: str, checkpoint: str, available_now: bool = True,
+               publish: Callable[[SparkSession], DataFrame] | None = None) -> StreamingQuery:
+    """Start logging the updated groups of a streaming aggregate under their batch id.
+
+    After each batch, ``publish`` gives the table to write out for readers."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, log_path(store), batch_id)
+        if publish:
+            write_batch(publish(batch.sparkSession), _published(store), batch_id)
+
     return (groups.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, batch_id: write_batch(batch, log_path(store), batch_id))
-            .trigger(availableNow=available_now).start())
+            .foreachBatch(apply).trigger(availableNow=available_now).start())
+
+
+def _published(store: str) -> str:
+    return f"{store.rstrip('/')}/published"
+
+
+def read_published(spark: SparkSession, store: str) -> DataFrame:
+    """The table as published after the newest batch; fails before the first one."""
+    batches = finished_batches(spark, _published(store))
+    if not batches:
+        raise ValueError(f"nothing published yet in {store}")
+    return spark.read.parquet(batch_path(_published(store), batches[-1]))
 
 
 def newest_groups(spark: SparkSession, store: str, like: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,10 +62,10 @@ def newest_groups(spark: SparkSession, store: str, like: DataFrame, keys: list[s
 
 
 def compact_groups(spark: SparkSession, store: str, like: DataFrame, keys: list[str]) -> None:
-    """Fold the log into a new base with one row per group."""
+    """Fold the log into a new compaction with one row per group."""
     upto = last_batch(spark, store)
-    if upto > latest_base(spark, store):
-        newest_groups(spark, store, like, keys).write.mode("overwrite").parquet(base_path(store, upto))
+    if upto > folded_upto(spark, store):
+        write_batch(newest_groups(spark, store, like, keys), compacted_path(store), upto)
 
 
 def _no_readings(spark: SparkSession) -> DataFrame:
@@ -58,10 +79,14 @@ def mart_groups(readings: DataFrame) -> DataFrame:
     return mart_ops.signal_sums(readings.where(F.col("user_id").isNotNull()))
 
 
-def start_mart_stream(readings: DataFrame, store: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Keep the groups of the mart current for a stream of readings."""
-    return log_groups(mart_groups(readings), store, checkpoint, available_now)
+def start_mart_stream(readings: DataFrame, store: str, checkpoint: str, available_now: bool = True,
+                      crm: DataFrame | None = None) -> StreamingQuery:
+    """Keep the groups of the mart current for a stream of readings.
+
+    With the customer table ``crm`` the whole mart is published after each batch,
+    for :func:`read_published`."""
+    publish = (lambda spark: current_mart(spark, store, crm)) if crm is not None else None
+    return log_groups(mart_groups(readings), store, checkpoint, available_now, publish)
 
 
 def compact_mart(spark: SparkSession, store: str) -> None:
@@ -115,9 +140,11 @@ def read_hourly_windows(spark: SparkSession, store: str) -> DataFrame:
 
 def start_sessions(readings: DataFrame, store: str, checkpoint: str, gap_minutes: int = 30,
                    available_now: bool = True) -> StreamingQuery:
-    """Keep the cells of usage sessions current. Sessions are put together when
-    read, so a late reading may extend, merge or add sessions."""
-    return log_groups(activity.session_cells(readings, gap_minutes), store, checkpoint, available_now)
+    """Keep usage sessions current and publish all of them after each batch, for
+    :func:`read_published`. They are put together from cells, so a late reading
+    may extend, merge or add sessions."""
+    return log_groups(activity.session_cells(readings, gap_minutes), store, checkpoint, available_now,
+                      lambda spark: read_sessions(spark, store, gap_minutes))
 
 
 def read_sessions(spark: SparkSession, store: str, gap_minutes: int = 30) -> DataFrame:

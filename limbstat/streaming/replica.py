@@ -4,9 +4,9 @@ Each micro-batch of raw messages is decoded and appended to a change log
 under its batch id (a replay overwrites the same folder), undecodable
 messages go to a reject log, and the replica is the newest version per
 (id, month) over the log. Nothing is dropped for lateness: an older version
-that arrives late simply loses the ``max`` to the newer one. Compaction
-writes the merged replica, partitioned by month and sorted by id, to a new
-folder, never the one being read; delete markers are kept so a late update
+that arrives late simply loses the ``max`` to the newer one. Compaction merges
+the months that new batches touched and writes only these, sorted by id, to a
+new folder, never one being read; delete markers are kept so a late update
 cannot revive a deleted customer."""
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from limbstat.operators import cdc
-from limbstat.streaming.store import (base_path, last_batch, latest_base, log_path, read_batches,
-                                      read_versions, write_batch)
+from limbstat.streaming.store import (compacted_path, folded_upto, last_batch, log_path, newest_partitions,
+                                      read_batches, write_batch)
 
 DECODED = T.StructType([
     T.StructField("msg_offset", T.LongType()), T.StructField("id", T.IntegerType()),
@@ -93,32 +93,54 @@ def start_envelope_replication(messages: DataFrame, store: str, checkpoint: str,
                              apply=partial(apply_envelopes, include=include, prefix=prefix))
 
 
+def _months_of(log: DataFrame) -> list[str]:
+    """The months that batches touched; their number is that of calendar months, not of rows."""
+    return [str(row["month"]) for row in log.select("month").distinct().collect()]
+
+
+def _merge(spark: SparkSession, store: str, log: DataFrame, months: list[str]) -> DataFrame:
+    """The newest versions of ``months`` over their compacted rows and the log."""
+    stored = newest_partitions(spark, store, "month")
+    versions = log.select(*DECODED.fieldNames()).unionByName(
+        _compacted(spark, store, [stored[m] for m in months if m in stored]))
+    return cdc.latest_per_month(versions)
+
+
+def _compacted(spark: SparkSession, store: str, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], DECODED)
+    return spark.read.schema(DECODED).option("basePath", compacted_path(store)).parquet(*paths) \
+        .select(*DECODED.fieldNames())
+
+
 def read_replica(spark: SparkSession, store: str) -> DataFrame:
-    """The merged replica: newest version per (id, month), delete markers kept."""
-    return cdc.latest_per_month(read_versions(spark, store, DECODED))
+    """The merged replica: newest version per (id, month), delete markers kept.
+
+    Months without batches since the last compaction are read as they are stored."""
+    log = read_batches(spark, log_path(store), DECODED, after=folded_upto(spark, store))
+    touched = _months_of(log)
+    still = [path for month, path in newest_partitions(spark, store, "month").items() if month not in touched]
+    merged = _merge(spark, store, log, touched)
+    return merged.unionByName(_compacted(spark, store, still).select(*merged.columns))
 
 
 def read_rejects(spark: SparkSession, store: str) -> DataFrame:
     return read_batches(spark, _rejects(store), REJECTS)
 
 
-def compact(spark: SparkSession, store: str) -> str | None:
-    """Write the merged replica to a new base folder, partitioned by month and
-    sorted by id within each month. Range partitioning on (month, id) splits a
-    busy month over several sorted, id-disjoint files. Returns the path of the
-    newest base; None when no batch was ever written."""
-    upto = last_batch(spark, store)
-    if upto < 0:
-        return None
-    target = base_path(store, upto)
-    if latest_base(spark, store) < upto:
-        (read_replica(spark, store).repartitionByRange("month", "id").sortWithinPartitions("month", "id")
-         .write.mode("overwrite").partitionBy("month").parquet(target))
-    return target
-
-
-def read_compacted(spark: SparkSession, path: str) -> DataFrame:
-    """A compacted replica folder read back in the replica's column order."""
-    df = spark.read.parquet(path)
-    return df.select("id", "month", "name", "email", "age", "gender", "country", "address",
-                     "phone", "ts", "is_deleted", "msg_offset")
+def compact(spark: SparkSession, store: str) -> list[str]:
+    """Merge the batches written since the last compaction into the months they
+    touched, and return these months.
+
+    Other months keep their files. Within a month rows are sorted by id, and range
+    partitioning on (month, id) splits a busy month over several id-disjoint files.
+    A compaction that is cut off leaves everything as it was."""
+    folded, upto = folded_upto(spark, store), last_batch(spark, store)
+    if upto <= folded:
+        return []
+    log = read_batches(spark, log_path(store), DECODED, after=folded).where(F.col("batch_id") <= upto)
+    months = _months_of(log)
+    merged = _merge(spark, store, log, months)
+    write_batch(merged.repartitionByRange("month", "id").sortWithinPartitions("month", "id"),
+                compacted_path(store), upto, partition_by=["month"])
+    return sorted(months)

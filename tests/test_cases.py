@@ -177,8 +177,8 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     replica.apply_batch(batch, 0, store)
     assert sorted(replica.read_replica(spark, store).collect()) == first
     assert replica.read_rejects(spark, store).count() == 1
-    base = replica.compact(spark, store)
-    assert sorted(replica.read_compacted(spark, base).collect()) == first
+    assert replica.compact(spark, store) and replica.compact(spark, store) == []
+    assert sorted(replica.read_replica(spark, store).collect()) == first
 
 
 def test_captured_changes_rebuild_the_later_snapshot(spark):

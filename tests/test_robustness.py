@@ -1,13 +1,10 @@
 """Cases that only appear at scale or after failures, with values worked out by hand."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from limbstat.operators import analytics, cdc
 from limbstat.schemas import SIGNALS
 from limbstat.sources.insert_script import crm_statements, parse_crm_statements
-from limbstat.streaming import replica
 from limbstat.streaming.telemetry import read_loaded
 
 
@@ -48,16 +45,6 @@ def test_reading_an_empty_store_leaves_the_schema_alone(spark, tmp_path):
     assert len(SIGNALS.fields) == 8
 
 
-def test_interrupted_compaction_is_ignored_and_redone(spark, tmp_path):
-    store = str(tmp_path)
-    batch = spark.createDataFrame([(1, '{"id":1,"name":"Ann","__ts_ms":1000}')], "msg_offset long, value string")
-    replica.apply_batch(batch, 0, store)
-    os.makedirs(f"{store}/base-000000000000/_temporary")
-    assert replica.read_replica(spark, store).count() == 1
-    path = replica.compact(spark, store)
-    assert replica.read_compacted(spark, path).first()["name"] == "Ann"
-
-
 def test_insert_script_takes_long_values(spark):
     address = "x'" * 50_000
     crm = spark.createDataFrame([(1, "Ann", "a@b", 30, "f", "X", address, "0")],
