@@ -1,17 +1,23 @@
-"""Publishing the mart into an append-only history, one run date at a time."""
+"""Publishing the mart into a history with one partition for each run date.
+
+The history stores each row's number within its run. Serial ids over the whole
+history are made when it is read, so publishing a date never touches others."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from limbstat.operators.serial import number_rows
 from limbstat.schemas import MART_HISTORY, MART_KEYS
-from limbstat.sources.tables import clear_partition, ensure_table, read_stored, replace_partitions
+from limbstat.sources.catalog import ensure_partitioned_table, replace_days
 
 HISTORY_COLUMNS = [f.name for f in MART_HISTORY.fields]
+STORED_HISTORY = StructType([StructField("number", f.dataType) if f.name == "id" else f for f in MART_HISTORY.fields])
 
 
 def checked_mart(mart: DataFrame) -> DataFrame:
@@ -21,11 +27,11 @@ def checked_mart(mart: DataFrame) -> DataFrame:
         .otherwise(F.raise_error(F.lit("mart row without user_id")).cast("int")))
 
 
-def numbered_mart(mart: DataFrame) -> DataFrame:
+def numbered_mart(mart: DataFrame, groups: list[str] | None = None) -> DataFrame:
     """Mart rows numbered 1, 2, ... in the order of user_id, prosthesis_type and
-    muscle_group, NULLs first. The numbered rows are stored, so any number of
-    run dates can be published from them."""
-    return number_rows(checked_mart(mart), [F.col(k).asc_nulls_first() for k in MART_KEYS], name="id")
+    muscle_group, NULLs first, anew for each combination of ``groups``. The numbered
+    rows are stored, so any number of run dates can be published from them."""
+    return number_rows(checked_mart(mart), [F.col(k).asc_nulls_first() for k in MART_KEYS], name="id", groups=groups)
 
 
 def numbered_run(mart: DataFrame, run_date: dt.date) -> DataFrame:
@@ -33,52 +39,42 @@ def numbered_run(mart: DataFrame, run_date: dt.date) -> DataFrame:
     return numbered_mart(mart).withColumn("run_date", F.lit(run_date)).select(*HISTORY_COLUMNS)
 
 
-def publish_run(numbered: DataFrame, history_path: str, run_date: dt.date) -> None:
-    """Write a numbered mart into the history as one run date.
-
-    Ids continue after every row of earlier dates, so a retried date gets the
-    same ids again and replaces only its own partition. When a retry changes the
-    number of rows, later dates move up or down with it, in the same write, so
-    that no id is used twice."""
-    spark = numbered.sparkSession
-    ensure_table(spark, history_path, MART_HISTORY, ["run_date"])
-    history = read_stored(spark, history_path, MART_HISTORY)
-    day = F.lit(run_date)
-    earlier, same, later = history.agg(F.count_if(F.col("run_date") < day), F.count_if(F.col("run_date") == day),
-                                       F.count_if(F.col("run_date") > day)).first()
-    rows = numbered.count()
-    run = numbered.withColumn("run_date", day).withColumn("id", F.col("id") + earlier).select(*HISTORY_COLUMNS)
-    if later and rows != same:
-        moved = history.where(F.col("run_date") > day).withColumn("id", F.col("id") + (rows - same))
-        run = run.unionByName(moved.select(*HISTORY_COLUMNS))
-    replace_partitions(run, history_path, ["run_date"])
-    if same and not rows:
-        clear_partition(spark, history_path, MART_HISTORY, "run_date", run_date.isoformat())
-
-
-def publish_dates(runs: DataFrame, history_path: str, run_dates: list[dt.date]) -> None:
-    """Write the mart rows of several run dates, told by ``run_date``, in one commit.
-
-    Serial ids run through the whole history in the order of its dates, so rows
-    of later dates that are not published now are written again with new ids."""
-    spark = runs.sparkSession
-    ensure_table(spark, history_path, MART_HISTORY, ["run_date"])
-    history = read_stored(spark, history_path, MART_HISTORY)
-    day = F.col("run_date")
-    later = history.where((day > F.lit(min(run_dates))) & ~day.isin(run_dates)).drop("id")
-    numbered = number_rows(checked_mart(runs).unionByName(later),
-                           [F.col(k).asc_nulls_first() for k in ("run_date", *MART_KEYS)],
-                           start=history.where(day < F.lit(min(run_dates))).count() + 1)
-    emptied = (history.where(day.isin(run_dates)).select(day).distinct()
-               .join(numbered.select(day).distinct(), "run_date", "left_anti").collect())
-    replace_partitions(numbered.select(*HISTORY_COLUMNS), history_path, ["run_date"])
-    for row in emptied:
-        clear_partition(spark, history_path, MART_HISTORY, "run_date", row["run_date"].isoformat())
-
-
-def read_history(spark: SparkSession, history_path: str, latest_only: bool = False) -> DataFrame:
-    """Every published run, or only the one with the latest run date."""
-    history = read_stored(spark, history_path, MART_HISTORY)
+def create_history(spark: SparkSession, table: str) -> None:
+    """Create the history ``table`` (named ``database.table``) unless it is there."""
+    ensure_partitioned_table(spark, table, STORED_HISTORY, "run_date")
+
+
+def publish_runs(numbered: DataFrame, table: str, run_dates: list[dt.date]) -> None:
+    """Publish one numbered mart for each of ``run_dates``.
+
+    A date that occurs again is published again, as a retry is. Each date changes in
+    one step and replaces its own rows only; a NULL customer id or a mean that does
+    not fit fails the job before anything changes."""
+    attempts = Counter(run_dates)
+    for attempt in range(max(attempts.values(), default=0)):
+        days = sorted(day for day, times in attempts.items() if times > attempt)
+        runs = numbered.withColumn("run_date", F.explode(F.array(*map(F.lit, days))))
+        replace_days(runs.withColumnRenamed("id", "number"), table, "run_date", days)
+
+
+def publish_dates(runs: DataFrame, table: str, run_dates: list[dt.date]) -> None:
+    """Publish the mart rows of several run dates, told by ``run_date``."""
+    numbered = numbered_mart(runs, groups=["run_date"])
+    replace_days(numbered.withColumnRenamed("id", "number"), table, "run_date", sorted(set(run_dates)))
+
+
+def read_history(spark: SparkSession, table: str, latest_only: bool = False) -> DataFrame:
+    """Every published run, or only the one with the latest run date.
+
+    ``id`` numbers all rows 1, 2, ... without gaps, run after run; a run that is
+    published again with as many rows as before gets the same ids."""
+    history = spark.table(table)
+    # One row for each run date.
+    runs = history.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows")).select(
+        "run_date", F.coalesce(F.sum("rows").over(Window.orderBy("run_date").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
     if latest_only:
-        history = history.where(F.col("run_date") == F.lit(history.agg(F.max("run_date")).first()[0]))
-    return history.select("id", "run_date", *[c for c in HISTORY_COLUMNS if c not in ("id", "run_date")])
+        runs = runs.orderBy(F.desc("run_date")).limit(1)
+    return history.join(F.broadcast(runs), "run_date").select(
+        (F.col("number") + F.col("_before")).alias("id"), "run_date",
+        *[c for c in HISTORY_COLUMNS if c not in ("id", "run_date")])

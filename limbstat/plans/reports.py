@@ -11,7 +11,7 @@ from limbstat.operators import cdc, history, publish
 from limbstat.operators import reports as rep
 from limbstat.plans.cdc import DECODE_CHANGE_MESSAGES_SQL
 from limbstat.plans.mart import SIGNAL_READ_COLUMNS, build_signal_mart
-from limbstat.session import scratch_path
+from limbstat.sources.catalog import scratch_database
 from limbstat.tables import read_table
 
 REPORT_RUN_DATE = dt.date(2025, 1, 1)
@@ -19,30 +19,30 @@ PUBLISH_RUNS = [dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 2)]
 BACKFILL_RUNS = [*(dt.date(2024, month, 1) for month in range(2, 13)), dt.date(2025, 1, 1)]
 
 
-def publish_mart_runs(spark: SparkSession, root: str, history_path: str | None = None,
+def publish_mart_runs(spark: SparkSession, root: str, table: str | None = None,
                       run_dates: list[dt.date] | None = None) -> DataFrame:
-    """Publish the mart for each run date in turn (the last one a retry) into an
-    append-only history and return the history. Without a path the history is
-    kept in a fresh folder under the checkpoint root."""
-    history_path = history_path or scratch_path(spark, "mart-history")
-    numbered = publish.numbered_mart(build_signal_mart(spark, root))
-    for run_date in run_dates or PUBLISH_RUNS:
-        publish.publish_run(numbered, history_path, run_date)
-    return publish.read_history(spark, history_path)
+    """Publish the mart for each run date (the last one a retry) into the catalog's
+    history ``table`` and return the history. Without a table the history gets a
+    fresh database under the checkpoint root."""
+    table = table or f"{scratch_database(spark, 'mart-history')}.signal_mart"
+    publish.create_history(spark, table)
+    publish.publish_runs(publish.numbered_mart(build_signal_mart(spark, root)), table, run_dates or PUBLISH_RUNS)
+    return publish.read_history(spark, table)
 
 
-def backfill_mart_history(spark: SparkSession, root: str, history_path: str | None = None,
+def backfill_mart_history(spark: SparkSession, root: str, table: str | None = None,
                           run_dates: list[dt.date] | None = None) -> DataFrame:
     """Publish the mart as it stood at each month start, with the customers and
     readings known by then, and return the history. Run dates that the history
     already holds are replaced."""
-    history_path = history_path or scratch_path(spark, "mart-backfill")
+    table = table or f"{scratch_database(spark, 'mart-backfill')}.signal_mart"
+    publish.create_history(spark, table)
     messages = read_table(spark, root, "change_messages", ["msg_offset", "value"])
     readings = read_table(spark, root, "signal_readings", SIGNAL_READ_COLUMNS)
     run_dates = run_dates or BACKFILL_RUNS
     runs = history.mart_on_dates(cdc.decode_change_messages(messages), readings, run_dates)
-    publish.publish_dates(runs, history_path, run_dates)
-    return publish.read_history(spark, history_path)
+    publish.publish_dates(runs, table, run_dates)
+    return publish.read_history(spark, table)
 
 
 def report_mart(spark: SparkSession, root: str, run_date: dt.date = REPORT_RUN_DATE) -> DataFrame:

@@ -14,8 +14,9 @@ from limbstat.operators.mart import build_signal_mart
 from limbstat.plans.cdc import DELETED_CUSTOMERS_SQL
 from limbstat.plans.ingest import LOAD_CRM_CSV_SQL, LOAD_TELEMETRY_CSV_SQL
 from limbstat.plans.mart import BUILD_SIGNAL_MART_SQL
-from limbstat.schemas import CRM_COLUMNS, SIGNAL_COLUMNS
+from limbstat.schemas import CRM_COLUMNS, REJECTED_FILES, SIGNAL_COLUMNS
 from limbstat.session import cut_lineage, scratch_path
+from limbstat.sources.catalog import ensure_partitioned_table, replace_days, scratch_database
 from limbstat.tables import read_table, table_path
 
 REFRESH_DATE = dt.date(2025, 1, 15)
@@ -58,13 +59,6 @@ def _new_lines(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
     return cut_lineage(feed.join(loaded, "file_name", "left_anti"))
 
 
-def _replace_run(spark: SparkSession, rows: DataFrame, table: str, run_date: dt.date) -> None:
-    """Replace the rows of one run date in a table that is partitioned by it."""
-    columns = [c for c in spark.table(table).columns if c != "run_date"]
-    spark.sql(f"INSERT OVERWRITE {table} PARTITION (run_date = DATE'{run_date}') SELECT {', '.join(columns)} "
-              "FROM {rows}", rows=rows)
-
-
 def refresh_warehouse(spark: SparkSession, root: str, database: str | None = None,
                       run_date: dt.date = REFRESH_DATE) -> DataFrame:
     """Load the waiting files of the folder ``root`` into the catalog's tables,
@@ -77,34 +71,29 @@ def refresh_warehouse(spark: SparkSession, root: str, database: str | None = Non
     and a retry loads nothing twice. Without a database name the run takes a new
     one, kept under the checkpoint root."""
     if database is None:
-        path = scratch_path(spark, "warehouse")
-        database = path.rsplit("/", 1)[1].replace("-", "_")
-        spark.sql(f"CREATE DATABASE {database} LOCATION '{path}'")
+        database = scratch_database(spark, "warehouse")
     crm, signals, mart, rejected = (f"{database}.{name}" for name in (
         "crm_customers", "signal_readings", "signal_mart", "rejected_files"))
     for table, columns in ((crm, CRM_COLUMNS), (signals, ["id", *SIGNAL_COLUMNS])):
         if not spark.catalog.tableExists(table):
             (read_table(spark, root, table.split(".")[1], columns)
              .withColumn("file_name", F.lit(None).cast("string")).write.saveAsTable(table))
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {mart} (id BIGINT, user_id INT, user_name STRING, email STRING, "
-              "prosthesis_type STRING, muscle_group STRING, avg_signal_frequency DECIMAL(10,4), "
-              "avg_signal_duration DECIMAL(10,4), avg_signal_amplitude DECIMAL(10,4), "
-              "last_signal_time TIMESTAMP_NTZ, run_date DATE) USING parquet PARTITIONED BY (run_date)")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {rejected} (file_name STRING, problems BIGINT, run_date DATE) "
-              "USING parquet PARTITIONED BY (run_date)")
+    publish.create_history(spark, mart)
+    ensure_partitioned_table(spark, rejected, REJECTED_FILES, "run_date")
 
     crm_lines = _new_lines(spark, read_table(spark, root, "crm_feed"), crm)
     signal_lines = _new_lines(spark, read_table(spark, root, "signal_feed"), signals)
     problems = ingest.crm_problems(crm_lines).unionByName(ingest.signal_problems(signal_lines))
-    _replace_run(spark, ingest.rejected_files(problems), rejected, run_date)
+    replace_days(ingest.rejected_files(problems).withColumn("run_date", F.lit(run_date)), rejected, "run_date", [run_date])
     ingest.load_crm_lines(crm_lines).select(*CRM_COLUMNS, "file_name").write.insertInto(crm)
     last = spark.table(signals).agg(F.max("id")).first()[0] or 0
     loaded = ingest.load_signal_lines(signal_lines, int(last))
     loaded.select("id", *SIGNAL_COLUMNS, "file_name").write.insertInto(signals)
 
-    run = publish.numbered_run(build_signal_mart(spark.table(crm), spark.table(signals)), run_date)
-    _replace_run(spark, run, mart, run_date)
-    return spark.table(mart).where(F.col("run_date") == F.lit(run_date)).select(*publish.HISTORY_COLUMNS)
+    numbered = publish.numbered_mart(build_signal_mart(spark.table(crm), spark.table(signals)))
+    publish.publish_runs(numbered, mart, [run_date])
+    published = spark.table(mart).where(F.col("run_date") == F.lit(run_date))
+    return published.withColumnRenamed("number", "id").select(*publish.HISTORY_COLUMNS)
 
 
 REFRESH_WAREHOUSE_SQL = f"""

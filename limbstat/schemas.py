@@ -53,6 +53,13 @@ MART_HISTORY = T.StructType([
     T.StructField("run_date", T.DateType()),
 ])
 
+# Files that a load refused, by the date of the run.
+REJECTED_FILES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("problems", T.LongType()),
+    T.StructField("run_date", T.DateType()),
+])
+
 # One element of a stored report document.
 REPORT_ROW = T.StructType([
     T.StructField("id", T.LongType()),

@@ -1,4 +1,4 @@
-"""Path-based Parquet tables: create if missing, append, replace one partition."""
+"""Path-based Parquet tables: create if missing, append."""
 
 from __future__ import annotations
 
@@ -35,17 +35,3 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; the job commits them
-    together, and a failure leaves the table as it was."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
-def clear_partition(spark: SparkSession, path: str, schema: T.StructType, column: str, value: str) -> None:
-    """Overwrite one partition with no rows, which ``replace_partitions`` can't express."""
-    stored = T.StructType([f for f in schema.fields if f.name != column])
-    (spark.createDataFrame([], stored).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .parquet(f"{path.rstrip('/')}/{column}={value}"))

@@ -2,38 +2,90 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from limbstat.functions import text
 from limbstat.operators import activity, cdc, publish
 from limbstat.plans.mart import build_signal_mart
 from limbstat.schemas import SIGNALS
+from limbstat.sources import catalog
+from limbstat.sources.catalog import scratch_database
 from limbstat.streaming import replica
 
 
-def _ids(spark, path):
+@pytest.fixture
+def history(spark):
+    table = f"{scratch_database(spark, 'history')}.signal_mart"
+    publish.create_history(spark, table)
+    return table
+
+
+def _ids(spark, table):
     found = {}
-    for r in publish.read_history(spark, path).orderBy("id").collect():
+    for r in publish.read_history(spark, table).orderBy("id").collect():
         found.setdefault(r["run_date"].day, []).append(r["id"])
     return found
 
 
-def test_retries_keep_ids_apart(spark, sf001, tmp_path):
-    mart = build_signal_mart(spark, sf001)
-    sizes = {n: publish.numbered_mart(mart.orderBy("user_id", "prosthesis_type", "muscle_group").limit(n))
-             for n in (0, 2, 3)}
-    path = str(tmp_path / "history")
+def _first_groups(spark, root):
+    """The mart's first rows, numbered, by their number."""
+    mart = build_signal_mart(spark, root).orderBy("user_id", "prosthesis_type", "muscle_group")
+    return {n: publish.numbered_mart(mart.limit(n)) for n in (0, 2, 3)}
+
+
+def test_retries_keep_ids_apart(spark, sf001, history):
+    sizes = _first_groups(spark, sf001)
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    publish.publish_runs(sizes[2], history, [first, second, second])
+    assert _ids(spark, history) == {1: [1, 2], 2: [3, 4]}
+    publish.publish_runs(sizes[3], history, [first])
+    assert _ids(spark, history) == {1: [1, 2, 3], 2: [4, 5]}
+    assert [r["id"] for r in publish.read_history(spark, history, latest_only=True).orderBy("id").collect()] == [4, 5]
+    publish.publish_runs(sizes[0], history, [first])
+    assert _ids(spark, history) == {2: [1, 2]}
+    publish.publish_runs(sizes[0], history, [second])
+    assert _ids(spark, history) == {}
+
+
+def test_a_run_that_stops_leaves_old_rows_readable(spark, sf001, history, monkeypatch):
+    sizes = _first_groups(spark, sf001)
     first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
-    publish.publish_run(sizes[2], path, first)
-    publish.publish_run(sizes[2], path, second)
-    assert _ids(spark, path) == {1: [1, 2], 2: [3, 4]}
-    publish.publish_run(sizes[3], path, first)
-    assert _ids(spark, path) == {1: [1, 2, 3], 2: [4, 5]}
-    assert publish.read_history(spark, path, latest_only=True).count() == 2
-    publish.publish_run(sizes[0], path, first)
-    assert _ids(spark, path) == {2: [1, 2]}
-    publish.publish_run(sizes[0], path, second)
-    assert _ids(spark, path) == {}
+    publish.publish_runs(sizes[2], history, [first, second])
+    # The write itself fails halfway.
+    broken = sizes[3].withColumn("user_name", F.when(F.col("id") < 3, F.col("user_name")).otherwise(
+        F.raise_error(F.lit("stopped"))))
+    with pytest.raises(Exception, match="stopped"):
+        publish.publish_runs(broken, history, [first])
+    assert _ids(spark, history) == {1: [1, 2], 2: [3, 4]}
+
+    # All is written, but the job stops between two dates.
+    point, done = catalog.point_partition, []
+
+    def stop_at_second(spark, table, column, day, folder):
+        if done:
+            raise RuntimeError("stopped")
+        done.append(point(spark, table, column, day, folder))
+    monkeypatch.setattr(catalog, "point_partition", stop_at_second)
+    with pytest.raises(RuntimeError):
+        publish.publish_runs(sizes[3], history, [first, second])
+    monkeypatch.undo()
+    spark.catalog.refreshTable(history)
+    assert _ids(spark, history) == {1: [1, 2, 3], 2: [4, 5]}
+    publish.publish_runs(sizes[3], history, [first, second])
+    assert _ids(spark, history) == {1: [1, 2, 3], 2: [4, 5, 6]}
+
+
+def test_a_mart_row_without_customer_changes_nothing(spark, sf001, history):
+    day = dt.date(2025, 1, 1)
+    publish.publish_runs(_first_groups(spark, sf001)[2], history, [day])
+    mart = build_signal_mart(spark, sf001).limit(1).withColumn("user_id", F.lit(None).cast("int"))
+    with pytest.raises(Exception, match="without user_id"):
+        publish.publish_runs(publish.numbered_mart(mart), history, [day])
+    with pytest.raises(ValueError, match="other days"):
+        publish.publish_dates(_first_groups(spark, sf001)[2].drop("id").withColumn("run_date", F.lit(day)), history,
+                              [dt.date(2025, 1, 9)])
+    assert _ids(spark, history) == {1: [1, 2]}
 
 
 def _readings(spark, rows):
@@ -102,14 +154,13 @@ def test_raw_events_that_are_broken_do_not_stop_the_replica(spark, tmp_path):
     assert [r["msg_offset"] for r in replica.read_rejects(spark, store).collect()] == [4]
 
 
-def test_backfilled_dates_can_be_published_again(spark, sf001, tmp_path):
-    path = str(tmp_path / "history")
+def test_backfilled_dates_can_be_published_again(spark, sf001, history):
     mart = build_signal_mart(spark, sf001).orderBy("user_id", "prosthesis_type", "muscle_group").limit(2)
     days = [dt.date(2025, 1, d) for d in (1, 2, 3)]
     runs = [mart.withColumn("run_date", F.lit(d)) for d in days]
-    publish.publish_dates(runs[0].unionByName(runs[1]).unionByName(runs[2]), path, days)
-    assert _ids(spark, path) == {1: [1, 2], 2: [3, 4], 3: [5, 6]}
-    publish.publish_dates(runs[1].limit(1), path, days[1:2])
-    assert _ids(spark, path) == {1: [1, 2], 2: [3], 3: [4, 5]}
-    publish.publish_dates(runs[0].where("false"), path, days[:1])
-    assert _ids(spark, path) == {2: [1], 3: [2, 3]}
+    publish.publish_dates(runs[0].unionByName(runs[1]).unionByName(runs[2]), history, days)
+    assert _ids(spark, history) == {1: [1, 2], 2: [3, 4], 3: [5, 6]}
+    publish.publish_dates(runs[1].limit(1), history, days[1:2])
+    assert _ids(spark, history) == {1: [1, 2], 2: [3], 3: [4, 5]}
+    publish.publish_dates(runs[0].where("false"), history, days[:1])
+    assert _ids(spark, history) == {2: [1], 3: [2, 3]}
