@@ -131,8 +131,8 @@ def sorted_partitions(pointers: np.ndarray, counts: np.ndarray, common: np.ndarr
     """Phrases of two words and more that occur ``least`` times, as a pointer that
     starts with it, the number of its words and its count.
 
-    Phrases made of common words only are returned whatever their count, as other
-    shards may know more of them."""
+    Shorter phrases made of common words only are returned whatever their count, as
+    other shards may know more of them."""
     lead = leading_common(pointers, common)
     found, open_partitions = [], [(np.arange(len(counts)), 0)] if len(counts) else []
     while open_partitions:
@@ -147,7 +147,8 @@ def sorted_partitions(pointers: np.ndarray, counts: np.ndarray, common: np.ndarr
             continue
         partition = partition[equal]
         total = int(counts[partition].sum())
-        if total < least and lead[partition[0]] <= depth:
+        # All pointers that start with the same four words are here, however common these are.
+        if total < least and (depth + 1 == LONGEST or lead[partition[0]] <= depth):
             continue
         if depth:
             found.append((int(partition[0]), depth + 1, total))
@@ -218,7 +219,7 @@ def mine_collocations(documents: DataFrame, least: int = 30, most: int = 2000) -
     totals = known.groupBy("lang").agg(F.sum("n").alias("n"))
     single = known.where("word is not null")
     total = known.agg(F.sum("n")).first()[0] or 0
-    many = max(SHARD_POINTERS // 4, total // MOST_COMMON_WORDS)
+    many = max(SHARD_POINTERS, total // MOST_COMMON_WORDS)
     common = single.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > many).select("word").toArrow()
     common = spark.sparkContext.broadcast(np.sort(common["word"].to_numpy().view(np.uint64)))
     phrases = cut_lineage(_frequent_phrases(documents, common, (total // SHARD_POINTERS).bit_length(), least))

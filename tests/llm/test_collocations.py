@@ -51,7 +51,7 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch):
     documents = spark.createDataFrame(rows, "text string, lang string, n int").repartition(5)
     as_rows = lambda df: sorted(map(tuple, df.collect()))
     # Small shards make some words common, so that their phrases are spread over shards.
-    for shard, held in ((collocations.SHARD_POINTERS, collocations.HELD_POINTERS), (1500, 400)):
+    for shard, held in ((collocations.SHARD_POINTERS, collocations.HELD_POINTERS), (400, 400)):
         monkeypatch.setattr(collocations, "SHARD_POINTERS", shard)
         monkeypatch.setattr(collocations, "HELD_POINTERS", held)
         for least, most in ((30, 2000), (3, 25)):
