@@ -60,7 +60,7 @@ def test_files_of_one_name_load_apart(spark, tmp_path):
         paths.append(tmp_path / folder / "crm.csv")
         paths[-1].write_text(CRM_HEADER + f"1,Ann,a@x,{age},,,,\n", encoding="utf-8")
     table = str(tmp_path / "crm_table")
-    rejected = ingest.load_crm_files(spark, [str(p) for p in paths], table, multi_line=False)
+    rejected = ingest.load_crm_files(spark, [str(p) for p in paths], table)
     assert [r["file_name"] for r in rejected.collect()] == [f"file:{paths[1]}"]
     assert [r["age"] for r in read_stored(spark, table, CRM).collect()] == [30]
 
