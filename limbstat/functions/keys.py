@@ -39,15 +39,26 @@ def version_of_key(key: Column | str) -> Column:
     return F.regexp_extract(as_column(key), r"/report-([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$", 1)
 
 
+# Epoch milliseconds of the years 1 to 9999.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def known_millis(epoch_ms: Column | str) -> Column:
+    """Epoch milliseconds; 0 when missing or outside the years 1 to 9999."""
+    ms = as_column(epoch_ms).cast("long")
+    return F.when(ms.between(FIRST_MILLIS, LAST_MILLIS), ms).otherwise(0)
+
+
 def change_time(epoch_ms: Column | str) -> Column:
-    """Epoch milliseconds as an instant; a missing value gives 1970-01-01."""
-    return F.timestamp_millis(F.coalesce(as_column(epoch_ms), F.lit(0)))
+    """Epoch milliseconds as an instant; a missing value or one that no calendar
+    date has gives 1970-01-01."""
+    return F.timestamp_millis(known_millis(epoch_ms))
 
 
 def month_bucket_of_millis(epoch_ms: Column | str) -> Column:
     """year * 100 + month of an epoch-millisecond instant, in UTC whatever the
-    session time zone; missing gives 197001."""
-    ms = F.coalesce(as_column(epoch_ms), F.lit(0)).cast("long")
+    session time zone; a missing value or one that no calendar date has gives 197001."""
+    ms = known_millis(epoch_ms)
     whole_days = (ms - F.pmod(ms, F.lit(86_400_000))) / F.lit(86_400_000)
     day = F.date_from_unix_date(whole_days.cast("int"))
     return F.year(day) * 100 + F.month(day)

@@ -9,13 +9,13 @@ INT32_MIN = -(2 ** 31)
 INT32_MAX = 2 ** 31 - 1
 
 # A base-10 integer, optionally signed, with surrounding spaces allowed.
-_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # An integer written with an optional all-zero fraction, such as 7 or 7.00.
-_INTEGRAL_TEXT = r"^\s*([+-]?[0-9]+)(\.0*)?\s*$"
+_INTEGRAL_TEXT = r"^ *([+-]?[0-9]+)(\.0*)? *\z"
 # A plain decimal number: digits with an optional fraction, no exponent.
-_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+_DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 # A decimal number that may carry an exponent.
-_FLOAT_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_FLOAT_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def as_column(c: Column | str) -> Column:

@@ -211,11 +211,6 @@ def decode_unwrapped(unwrapped: DataFrame, offset_col: str = "env_offset") -> Da
 
 # --- snapshots, events and merging ------------------------------------------------
 
-def _epoch_millis_utc(ts: Column) -> Column:
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MILLISECOND", epoch, ts.cast("timestamp_ntz"))
-
-
 def _row_struct(prefix: str | None = None) -> Column:
     fields = [(F.col(f"{prefix}.{c}") if prefix else F.col(c)).alias(c) for c in CRM_COLUMNS]
     return F.struct(*fields).cast(CRM)

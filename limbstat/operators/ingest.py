@@ -19,7 +19,7 @@ SIGNAL_INT_COLUMNS = ["user_id", "signal_frequency", "signal_duration"]
 SIGNAL_TEXT_COLUMNS = ["prosthesis_type", "muscle_group"]
 
 # 'YYYY-MM-DD HH:MM:SS' with an optional fraction of up to six digits, space or 'T'.
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def parse_signal_time(text: Column) -> Column:

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from limbstat.operators import ingest
 from limbstat.schemas import CRM, CRM_COLUMNS, SIGNAL_COLUMNS, SIGNALS
-from limbstat.session import cut_lineage
+from limbstat.session import cut_lineage, scratch_path
 from limbstat.sources import insert_script
 from limbstat.sources.csv import read_csv_files
 from limbstat.sources.tables import append_table, ensure_table, read_stored
@@ -40,26 +41,52 @@ def coerce_signal_feed(spark: SparkSession, root: str) -> DataFrame:
     return ingest.coerce_signals(_signal_feed(spark, root))
 
 
-def load_crm_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The rows the CRM feed appends: every line of each well-formed file, typed."""
-    return ingest.load_crm_lines(_crm_feed(spark, root))
-
-
-def load_telemetry_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The rows the telemetry feed appends, with ids continuing the signal table."""
-    last = read_table(spark, root, "signal_readings", ["id"]).agg(F.max("id")).first()[0] or 0
-    return ingest.load_signal_lines(_signal_feed(spark, root), int(last)).drop("file_name")
-
-
-def export_crm_insert_script(spark: SparkSession, root: str) -> DataFrame:
-    """One quoted INSERT statement per CRM row."""
-    return insert_script.crm_statements(read_table(spark, root, "crm_customers", CRM_COLUMNS))
-
-
-def export_signal_insert_script(spark: SparkSession, root: str) -> DataFrame:
-    """One typed INSERT statement per reading."""
-    return insert_script.signal_statements(
+def _load(spark: SparkSession, target: str, schema: StructType, rows: DataFrame, problems: DataFrame) -> DataFrame:
+    """Append loaded rows to the table at ``target``, created when missing, and the
+    files left out, with their number of problems, to ``<target>_rejected_files``."""
+    rows = cut_lineage(rows)
+    ensure_table(spark, target, schema)
+    ingest.rejected_files(problems).write.mode("append").parquet(f"{target}_rejected_files")
+    append_table(rows.select(*schema.fieldNames()), target)
+    return rows
+
+
+def load_crm_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append every line of each well-formed CRM feed file, typed, to the customer
+    table at ``target`` and return these rows. Files with a malformed id or age add
+    nothing and are listed beside the table. By default the table is a fresh one
+    under the checkpoint root."""
+    feed = _crm_feed(spark, root)
+    return _load(spark, target or f"{scratch_path(spark, 'load')}/crm_customers", CRM,
+                 ingest.load_crm_lines(feed), ingest.crm_problems(feed))
+
+
+def load_telemetry_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """As :func:`load_crm_csv`, for the telemetry feed and the signal table. Ids go on
+    after the largest one of the stored signal table and of ``target``."""
+    feed = _signal_feed(spark, root)
+    target = target or f"{scratch_path(spark, 'load')}/signal_readings"
+    ensure_table(spark, target, SIGNALS)
+    stored = read_table(spark, root, "signal_readings", ["id"]).union(read_stored(spark, target, SIGNALS).select("id"))
+    last = stored.agg(F.max("id")).first()[0] or 0
+    return _load(spark, target, SIGNALS, ingest.load_signal_lines(feed, int(last)).drop("file_name"),
+                 ingest.signal_problems(feed))
+
+
+def export_crm_insert_script(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write one quoted INSERT statement per CRM row to the text file ``path``, by
+    default a fresh one under the checkpoint root, and return the statements."""
+    statements = insert_script.crm_statements(read_table(spark, root, "crm_customers", CRM_COLUMNS))
+    insert_script.write_script(statements, path or f"{scratch_path(spark, 'script')}/crm.sql")
+    return statements
+
+
+def export_signal_insert_script(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """As :func:`export_crm_insert_script`, with one typed statement per reading."""
+    statements = insert_script.signal_statements(
         read_table(spark, root, "signal_readings", ["id"] + SIGNAL_COLUMNS))
+    insert_script.write_script(statements, path or f"{scratch_path(spark, 'script')}/signals.sql")
+    return statements
 
 
 def import_crm_insert_script(spark: SparkSession, root: str) -> DataFrame:

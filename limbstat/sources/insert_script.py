@@ -3,6 +3,8 @@ CRM script read back into typed rows."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +50,24 @@ def signal_statements(readings: DataFrame) -> DataFrame:
 
 
 def write_script(statements: DataFrame, path: str) -> None:
-    """Write the statements as text, one per line. Parts are written in
-    parallel; read in name order they form the script."""
-    statements.select("statement").write.mode("overwrite").text(path)
+    """Write the statements as one text file at ``path``, one per line.
+
+    Statements are made in parallel, and one task writes them. The file takes its
+    name when it is complete; an existing one is an error."""
+    spark = statements.sparkSession
+    part = f"{path}.{os.urandom(6).hex()}"
+    statements.select("statement").repartition(1).write.text(part)
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = paths(part).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = [s.getPath() for s in fs.listStatus(paths(part)) if s.getPath().getName().startswith("part-")]
+    if fs.exists(paths(path)):
+        fs.delete(paths(part), True)
+        raise FileExistsError(path)
+    if written:
+        fs.rename(written[0], paths(path))
+    else:
+        fs.create(paths(path)).close()
+    fs.delete(paths(part), True)
 
 
 def parse_crm_statements(lines: DataFrame, text_col: str = "value") -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from limbstat.plans import ingest
@@ -73,6 +74,33 @@ def test_empty_files_load_nothing(spark, tmp_path):
     assert read_stored(spark, table, CRM).count() == 0
 
 
+def test_feeds_are_appended_and_rejects_listed(spark, sf001, tmp_path):
+    for load, schema, name in ((ingest.load_crm_csv, CRM, "crm"), (ingest.load_telemetry_csv, SIGNALS, "signals")):
+        target = str(tmp_path / name)
+        loaded = [load(spark, sf001, target), load(spark, sf001, target)]
+        rows = read_stored(spark, target, schema)
+        assert rows.count() == 2 * loaded[0].count() > 0
+        if name == "signals":
+            assert rows.select("id").distinct().count() == rows.count()
+        rejected = spark.read.parquet(f"{target}_rejected_files")
+        names = {r["file_name"] for r in rejected.collect()}
+        feed = spark.read.parquet(f"{sf001}/{'crm' if name == 'crm' else 'signal'}_feed.parquet")
+        kept = feed.join(loaded[0].select("feed_row_id"), "feed_row_id", "left_anti").select("file_name").distinct()
+        assert names == {r["file_name"] for r in kept.collect()}
+
+
+def test_a_script_is_one_file(spark, sf001, tmp_path):
+    path = tmp_path / "crm.sql"
+    statements = ingest.export_crm_insert_script(spark, sf001, str(path))
+    assert path.is_file() and sorted(path.read_text(encoding="utf-8").split(");\n")[:-1]) == \
+        sorted(r["statement"][:-2] for r in statements.collect())
+    with pytest.raises(FileExistsError):
+        write_script(statements, str(path))
+    write_script(statements.limit(0), str(tmp_path / "none.sql"))
+    assert (tmp_path / "none.sql").read_text() == ""
+    assert {p.name for p in tmp_path.iterdir() if not p.name.startswith(".")} == {"crm.sql", "none.sql"}
+
+
 def test_script_round_trip_keeps_line_breaks(spark, tmp_path):
     rows = [(1, "Ann", "a@x", 30, "", "", "1 Main St\nTown, 'Old'", "0"), (2, "B', 'o", "", 5, "", "", "\n", "")]
     crm = spark.createDataFrame(rows, CRM)

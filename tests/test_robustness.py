@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from limbstat.functions.numeric import (parse_decimal_strict, parse_double_lenient, parse_int32_lenient,
+                                        parse_int32_strict)
 from limbstat.operators import analytics, cdc
 from limbstat.schemas import SIGNALS
 from limbstat.sources.insert_script import crm_statements, parse_crm_statements
@@ -39,6 +41,23 @@ def test_change_messages_are_decoded_strictly(spark):
     assert {r["msg_offset"] for r in cdc.change_message_rejects(frame).collect()} == {1, 2, 3, 4, 8, 9}
 
 
+def test_no_time_stops_the_decoding(spark):
+    # Made-up messages whose times no calendar date has, and the last ones that do.
+    times = [2**63 - 1, -2**63, 253_402_300_800_000, 253_402_300_799_999, -62_135_596_800_000, 10**30]
+    messages = [(k, f'{{"id":{k},"__ts_ms":{ms}}}') for k, ms in enumerate(times)]
+    frame = spark.createDataFrame(messages, "msg_offset long, value string")
+    found = cdc.decode_change_messages(frame).selectExpr("id", "month", "unix_millis(ts)").collect()
+    assert sorted(map(tuple, found)) == [(0, 197001, 0), (1, 197001, 0), (2, 197001, 0), (3, 999912, times[3]),
+                                         (4, 101, times[4]), (5, 197001, 0)]
+
+
+def test_only_spaces_may_surround_numbers(spark):
+    texts = [" 7 ", "\t7", "7\n", "7\u00a0", "\x0b7", "7"]
+    parsed = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        parse_int32_strict("t"), parse_int32_lenient("t"), parse_decimal_strict("t"), parse_double_lenient("t"))
+    assert [[v is not None for v in row] for row in parsed.collect()] == [[t.strip(" ") == "7"] * 4 for t in texts]
+
+
 def test_reading_an_empty_store_leaves_the_schema_alone(spark, tmp_path):
     for _ in range(2):
         assert read_loaded(spark, str(tmp_path)).count() == 0
