@@ -29,24 +29,38 @@ FILTER_BITS = 20
 
 
 class Items(NamedTuple):
-    """Shingle sets of the items, and each shingle, in order, with its item."""
+    """Shingle sets of the items, and each shingle, in order, with its item.
+
+    ``short`` has, for each number of words too small for a shingle, the hashes of
+    such items in order and their numbers."""
 
     ids: list
     sets: list[np.ndarray]
     shingles: np.ndarray
     owners: np.ndarray
     present: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def _index_items(items: pa.Table, size: int) -> Items:
     texts = items["text"].combine_chunks()
     sets = words.shingle_sets(texts, size)
+    lengths = np.diff(words.find_words(texts).first)
+    short = {}
+    for length in range(1, size):
+        own = np.flatnonzero(lengths == length)
+        if len(own):
+            hashes = np.array([sets[k][0] for k in own], dtype=np.uint64)
+            order = np.argsort(hashes, kind="stable")
+            short[length] = (hashes[order], own[order])
+            for k in own:
+                sets[k] = sets[k][:0]
     owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     shingles = np.concatenate([np.zeros(0, dtype=np.uint64), *sets])
     order = np.argsort(shingles, kind="stable")
     present = np.zeros(1 << FILTER_BITS, dtype=bool)
     present[shingles >> np.uint64(64 - FILTER_BITS)] = True
-    return Items(items["item_id"].to_pylist(), sets, shingles[order], owners[order], present)
+    return Items(items["item_id"].to_pylist(), sets, shingles[order], owners[order], present, short)
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -75,13 +89,30 @@ def contained_items(document: np.ndarray, items: Items, percent: int) -> list[tu
     return found
 
 
+def short_items(texts: pa.Array, items: Items) -> list[tuple[int, int, int]]:
+    """Text and item number of each short item whose words a text has in a row, once each."""
+    if not items.short:
+        return []
+    found = words.find_words(texts, lower=True)
+    hashes, pairs = words.word_hashes(found), set()
+    for length, (known, owners) in items.short.items():
+        windows = words.window_hashes(hashes, length)
+        at = np.flatnonzero(np.isin(windows, known))
+        text = np.searchsorted(found.first, at, side="right") - 1
+        within = at + length <= found.first[text + 1]
+        for k, row in zip(windows[at[within]], text[within].tolist()):
+            low, high = np.searchsorted(known, k), np.searchsorted(known, k, side="right")
+            pairs.update((row, int(owner)) for owner in owners[low:high])
+    return [(row, owner, 1) for row, owner in sorted(pairs)]
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds at least
     ``percent`` of the distinct ``size``-word shingles (A-Z lower-cased), as
     ``doc_id``, ``item_id``, ``n_shared`` and ``containment``.
 
-    An item with fewer words has one shingle, its whole sequence, which only a
-    document of the same words holds. Null and blank texts match nothing;
+    An item with fewer words has one shingle, its whole sequence, and is found
+    wherever a document has these words in a row. Null and blank texts match nothing;
     repeated items and documents each give rows of their own. An item of 16
     shingles of which 75% are present is missed with a chance below 1e-7."""
     benchmark = benchmark.select("item_id", "text").where("text is not null")
@@ -97,11 +128,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, size: int = 5, percen
             for batch in words.steps(batches):
                 rows = [(row, *hit) for row, document in enumerate(words.shingle_sets(batch.column("text"), size))
                         if len(document) for hit in contained_items(document, items, percent)]
+                rows += short_items(batch.column("text"), items)
                 row, owner, n = np.array(rows, dtype=np.int64).reshape(-1, 3).T
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").take(pa.array(row)),
                     "item_id": pa.array([items.ids[i] for i in owner], pa.int64()), "n_shared": pa.array(n),
-                    "containment": pa.array([k / len(items.sets[i]) for i, k in zip(owner, n)], pa.float64())})
+                    "containment": pa.array([k / max(1, len(items.sets[i])) for i, k in zip(owner, n)], pa.float64())})
 
         rows = documents.select("doc_id", "text").mapInArrow(
             search, "doc_id long, item_id long, n_shared long, containment double")

@@ -121,57 +121,65 @@ def embedding_groups(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
     Returns a row for each input row: ``vec_id``, ``n_links`` (other vectors
     linked directly), ``component_id`` (smallest vec_id that links reach) and
     ``kept`` (whether that is the vector itself). Vectors that are null, zero or
-    hold null or non-finite values, and those without label, link with nothing,
-    nor do vectors of another length than the fitted ones. Equal vectors are
-    searched once. A pair is missed only if neither lies near the other's
+    hold null or non-finite values, and those without label, link with nothing.
+    Vectors link only with those of their own length, which have an index of their
+    own. Equal vectors are searched once. A pair is missed only if neither lies near the other's
     ``PROBES`` nearest lists."""
     spark = embeddings.sparkSession
     rows = _classes(embeddings)
     classes = cut_lineage(rows.where("key is not null").groupBy("key").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n"), F.first("embedding").alias("embedding")))
-    total = classes.count()
-    length = classes.groupBy(F.size("embedding").alias("l")).count().orderBy(F.desc("count"), "l").first()
-    if length is None:
+    classes = classes.withColumn("size", F.size("embedding"))
+    sizes = dict(classes.groupBy("size").count().collect())
+    if not sizes:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    classes = classes.where(F.size("embedding") == length["l"])
 
     def as_binary(batches):
         for batch in batches:
             vectors = batch.column("embedding")
             yield pa.record_batch({"key": batch.column("key"), "id": batch.column("id"), "n": batch.column("n"),
-                                   "vector": pa.array([np.array(v.as_py(), dtype=np.float32).tobytes()
+                                   "size": batch.column("size"), "vector": pa.array([np.array(v.as_py(), dtype=np.float32).tobytes()
                                                        for v in vectors], pa.binary())})
 
     key = classes.schema["key"].dataType.simpleString()
-    packed = classes.mapInArrow(as_binary, f"key {key}, id long, n long, vector binary")
-    sample = packed.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()
-    lists = max(1, min(MOST_LISTS, round(math.sqrt(total) / 4)))
-    shared = spark.sparkContext.broadcast(fit_index(_units(sample["vector"]), lists))
+    packed = classes.mapInArrow(as_binary, f"key {key}, id long, n long, size int, vector binary")
+    # A share of each length's vectors, told by their ids' hashes, such that all together are about SAMPLE.
+    share = F.create_map(*[F.lit(x) for size, count in sizes.items() for x in (size, max(100, SAMPLE / len(sizes)) / count)])
+    chosen = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(2.0**53) < F.try_element_at(share, F.col("size"))
+    sample = packed.where(chosen).select("size", "vector").toArrow()
+    indexes = {}
+    for size, count in sizes.items():
+        own = sample.filter(pa.compute.equal(sample["size"], size))["vector"]
+        lists = max(1, min(MOST_LISTS, round(math.sqrt(count) / 4)))
+        indexes[size] = fit_index(_units(own) if len(own) else np.zeros((1, size)), lists)
+    shared = spark.sparkContext.broadcast(indexes)
 
     def place(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            near, codes, errors = encode(shared.value, _units(batch.column("vector")))
-            label = batch.column("key").field("label").cast(pa.string())
-            for k in range(-1, near.shape[1]):
-                vector = k < 0
-                yield pa.record_batch({
-                    "label": label, "list": pa.array(near[:, max(k, 0)].astype(np.int32)),
-                    "is_query": pa.array(np.full(len(near), not vector)), "id": batch.column("id"),
-                    "n": batch.column("n"), "vector": batch.column("vector"),
-                    "codes": pa.array([c.tobytes() if vector else None for c in codes], pa.binary()),
-                    "error": pa.array(errors)})
-
-    places = packed.mapInArrow(place, "label string, list int, is_query boolean, id long, n long, vector binary, "
-                                      "codes binary, error double")
-    tiles = places.groupBy("label", "list").agg(
+        for whole in batches:
+            for size in pa.compute.unique(whole.column("size")).to_pylist():
+                batch = whole.filter(pa.compute.equal(whole.column("size"), size))
+                near, codes, errors = encode(shared.value[size], _units(batch.column("vector")))
+                near = near.astype(np.int32)
+                label = batch.column("key").field("label").cast(pa.string())
+                for k in range(-1, near.shape[1]):
+                    vector = k < 0
+                    yield pa.record_batch({
+                        "label": label, "size": batch.column("size"), "list": pa.array(near[:, max(k, 0)]),
+                        "is_query": pa.array(np.full(len(near), not vector)), "id": batch.column("id"),
+                        "n": batch.column("n"), "vector": batch.column("vector"),
+                        "near": pa.array([row.tobytes() for row in near], pa.binary()),
+                        "codes": pa.array([c.tobytes() if vector else None for c in codes], pa.binary()),
+                        "error": pa.array(errors)})
+
+    places = packed.mapInArrow(place, "label string, size int, list int, is_query boolean, id long, n long, "
+                                      "vector binary, near binary, codes binary, error double")
+    tiles = places.groupBy("label", "size", "list").agg(
         F.ceil(F.count_if(~F.col("is_query")) / TILE_VECTORS).cast("int").alias("_v"),
         F.ceil(F.count_if("is_query") / TILE_QUERIES).cast("int").alias("_q"))
     own = lambda blocks: F.array(F.pmod(F.xxhash64("id"), blocks).cast("int"))
     every = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
-    tiled = (places.join(tiles.where("_v > 0 and _q > 0"), ["label", "list"])
+    tiled = (places.join(tiles.where("_v > 0 and _q > 0"), ["label", "size", "list"])
              .withColumn("v", F.explode(F.when(F.col("is_query"), every("_v")).otherwise(own(F.col("_v")))))
              .withColumn("q", F.explode(F.when(F.col("is_query"), own(F.col("_q"))).otherwise(every("_q")))))
 
@@ -182,26 +190,31 @@ def embedding_groups(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
             return pa.table({"id": pa.array([], pa.int64()), "n": pa.array([], pa.int64()),
                              "other": pa.array([], pa.int64())})
         ask, known = queries["id"].to_numpy(), vectors["id"].to_numpy()
-        codes = np.stack([np.frombuffer(c.as_py(), dtype=np.uint8) for c in vectors["codes"]])
+        unpack = lambda column, kind: np.stack([np.frombuffer(c.as_py(), dtype=kind) for c in column])
+        codes = unpack(vectors["codes"], np.uint8)
         found = [np.zeros((2, 0), dtype=np.int64)]
-        units, asked = _units(vectors["vector"]), _units(queries["vector"])
+        units, wanted = _units(vectors["vector"]), _units(queries["vector"])
         for low in range(0, len(ask), 500):
-            a, b = linked_pairs(shared.value, table["list"][0].as_py(), asked[low:low + 500], units, codes,
+            a, b = linked_pairs(shared.value[table["size"][0].as_py()], table["list"][0].as_py(), wanted[low:low + 500], units, codes,
                                 vectors["error"].to_numpy(), cosine)
             found.append(np.stack([a + low, b]))
         a, b = np.concatenate(found, axis=1)
         a, b = a[ask[a] != known[b]], b[ask[a] != known[b]]
+        # A pair counts for the asking end, and for the other one too if that doesn't ask in turn.
+        home, near = unpack(queries["near"], np.int32)[:, 0], unpack(vectors["near"], np.int32)
+        lone = ~(near[b] == home[a][:, None]).any(axis=1)
         links = np.bincount(a, weights=vectors["n"].to_numpy()[b], minlength=len(ask)).astype(np.int64)
+        back = np.bincount(b[lone], weights=queries["n"].to_numpy()[a[lone]], minlength=len(known)).astype(np.int64)
         ids, place = np.unique(np.concatenate([ask, known]), return_inverse=True)
         group = ids[_groups(len(ids), place[a], place[len(ask) + b])]
-        linked = np.flatnonzero(group != ids)
-        asking = np.flatnonzero(links)
-        return pa.table({"id": np.concatenate([ask[asking], ids[linked]]),
-                         "n": np.concatenate([links[asking], np.zeros(len(linked), dtype=np.int64)]),
-                         "other": np.concatenate([ask[asking], group[linked]])})
-
-    found = cut_lineage(tiled.select("label", "list", "v", "q", "is_query", "id", "n", "vector", "codes", "error")
-                        .groupBy("label", "list", "v", "q").applyInArrow(compare, "id long, n long, other long"))
+        linked, asking, asked = np.flatnonzero(group != ids), np.flatnonzero(links), np.flatnonzero(back)
+        return pa.table({"id": np.concatenate([ask[asking], known[asked], ids[linked]]),
+                         "n": np.concatenate([links[asking], back[asked], np.zeros(len(linked), dtype=np.int64)]),
+                         "other": np.concatenate([ask[asking], known[asked], group[linked]])})
+
+    found = cut_lineage(tiled.select("label", "size", "list", "v", "q", "is_query", "id", "n", "vector", "near", "codes",
+                                     "error")
+                        .groupBy("label", "size", "list", "v", "q").applyInArrow(compare, "id long, n long, other long"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("id").agg(F.sum("n").alias("links"))
     named = (classes.select("key", "id", "n").join(links, "id", "left")

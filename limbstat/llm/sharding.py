@@ -68,8 +68,12 @@ def assign_shards(rows: DataFrame, key: str = "doc_id", text: str = "text", limi
 
 
 def write_shards(rows: DataFrame, path: str, **options) -> None:
-    """Write every shard of ``rows`` as a folder of its own under ``path``."""
-    assign_shards(rows, **options).repartition("shard_id").write.partitionBy("shard_id").parquet(path)
+    """Write every shard of ``rows`` as a folder of its own under ``path``, named
+    ``shard=s`` and the shard's hash bits. All columns of ``rows`` are stored."""
+    sharded = assign_shards(rows, **options)
+    # Bits alone would be read back as numbers.
+    named = sharded.withColumn("shard", F.concat(F.lit("s"), "shard_id")).drop("shard_id", "shard_depth", "shard_bytes")
+    named.repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,6 +35,18 @@ IDENTITY_TERMS = (
     ("muslim", "christian", "jewish", "hindu", "atheist"),
     ("black", "white", "asian", "latino"),
     ("immigrants", "locals"),
+    # German
+    ("frauen", "männer"),
+    ("muslime", "christen", "juden", "hindus", "atheisten"),
+    ("ausländer", "einheimische"),
+    # French
+    ("femmes", "hommes"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "athées"),
+    ("immigrés", "habitants"),
+    # Spanish
+    ("mujeres", "hombres"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "ateos"),
+    ("inmigrantes", "vecinos"),
 )
 
 _LETTERS = np.zeros(256, dtype=bool)
@@ -119,11 +131,14 @@ def fit_logistic(rows: list[np.ndarray], swapped: list[np.ndarray], labels: np.n
     return ToxicityModel(full, bias)
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, fairness: float = 1.0,
-                   texts: int = TRAINING_TEXTS) -> ToxicityModel:
+def learn_toxicity(documents: DataFrame, labels: DataFrame, fairness: float = 1.0, texts: int = TRAINING_TEXTS,
+                   groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> ToxicityModel:
     """Fit on the documents of up to ``texts`` rows of each label of
     (``doc_id``, ``toxic``), taken in the order of a hash of their ids.
 
+    Scores are held steady while terms of one of ``groups`` (lower case) stand for each
+    other. Where no text holds such a term, this is a plain logistic model.
+
     Other labels than 0 and 1 are left out. The intercept is moved to the share
     of toxic rows among all labels. With one label only, or without texts for
     one, every text gets that share as its score."""
@@ -137,7 +152,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, fairness: float = 1.
 
     def read(batches):
         for batch in words.steps(batches):
-            swapped = pa.array([swap_identities(t) for t in batch.column("text").to_pylist()], pa.string())
+            swapped = pa.array([swap_identities(t, groups) for t in batch.column("text").to_pylist()], pa.string())
             pack = lambda sets: pa.array([s.tobytes() for s in sets], pa.binary())
             yield pa.record_batch({"toxic": batch.column("toxic"), "cells": pack(_features(batch.column("text"))),
                                    "swapped": pack(_features(swapped))})

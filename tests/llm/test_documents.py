@@ -26,6 +26,19 @@ def shingles(text, size=5):
     return {tuple(found[i:i + size]) for i in range(max(1, len(found) - size + 1))} if found else set()
 
 
+def test_word_hashes_tell_crafted_words_apart():
+    import pyarrow as pa
+    from limbstat.llm.words import find_words, word_hashes
+    # Alternating patterns of two letters, whose sums over powers of an odd base are equal modulo 2**64.
+    bits = [bin(k).count("1") % 2 for k in range(1024)]
+    texts = ["".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits), "a" * 8, "a" * 9, "a" * 16, "a" * 17, "a\0", "a"]
+    texts += [f"{'x' * n}{c}{'y' * m}" for n in range(20) for m in range(20) for c in "ab"]
+    hashes = word_hashes(find_words(pa.array(texts)))
+    assert len(set(hashes.tolist())) == len(set(texts))
+    again = word_hashes(find_words(pa.array([" ".join(texts)])))
+    assert again.tolist() == hashes.tolist()
+
+
 def test_jaccard_join_equals_all_pairs(odd, empty):
     sets = {row[0]: shingles(row[1]) for row in odd_documents()}
     group = {k: k for k in sets}
@@ -136,6 +149,17 @@ def test_shards_fit_their_limit(odd, empty):
     assert sharding.assign_shards(empty).count() == 0
 
 
+def test_shards_come_back_as_written(spark, odd, tmp_path):
+    path = str(tmp_path / "shards")
+    sharding.write_shards(odd, path, limit=1500)
+    stored, dealt = spark.read.parquet(path), sharding.assign_shards(odd, limit=1500)
+    found = {r["doc_id"]: r["shard"] for r in stored.collect()}
+    assert found == {r["doc_id"]: "s" + r["shard_id"] for r in dealt.collect()} and len(set(found.values())) > 5
+    assert set(stored.columns) == {*odd.columns, "shard"}
+    sharding.write_shards(odd, str(tmp_path / "one"))
+    assert {r["shard"] for r in spark.read.parquet(str(tmp_path / "one")).collect()} == {"s"}
+
+
 def test_token_counts_equal_longest_match(odd, empty):
     path = os.path.join(TOKENIZERS, token_counts.VOCABULARY_FILE)
     vocabulary = set(token_counts.byte_vocabulary(path))
@@ -157,12 +181,15 @@ def test_benchmark_items_inside_documents(spark, odd, empty):
     documents = odd_documents()
     long_text = words(documents[11][1])
     items = [(1, " ".join(long_text[9_000:9_030])), (2, documents[10][1]), (3, None), (4, "one"),
-             (5, "nowhere to be found in any text"), (6, documents[10][1])]
-    expected = {(row[0], item) for row in documents for item, text in items if text
-                and 100 * len(shingles(text) & shingles(row[1])) >= 75 * len(shingles(text))}
+             (5, "nowhere to be found in any text"), (6, documents[10][1]), (7, " ".join(long_text[50:53])),
+             (8, " ".join(long_text[-4:]).replace("e", "E")), (9, "a A"), (10, "a a"), (11, "words two"), (12, " ")]
+    # An item of fewer words than a shingle counts as a shingle of its own length.
+    held = lambda item, text: shingles(item) & shingles(text, min(5, len(words(item))))
+    expected = {(row[0], item) for row in documents for item, text in items if words(text) and words(row[1])
+                and 100 * len(held(text, row[1])) >= 75 * len(shingles(text))}
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.find_leaks(odd, benchmark).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in found} == expected and (11, 1) in expected
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected and expected > {(11, 1), (11, 7), (11, 8), (9, 9)}
     assert decontamination.find_leaks(empty, benchmark).count() == 0
     assert decontamination.find_leaks(odd, benchmark.limit(0)).count() == 0
 
@@ -220,6 +247,11 @@ def test_toxicity_ignores_whom_a_text_mentions(spark, odd, empty):
         gap[fairness] = found[1]["score"] - found[2]["score"]
         assert found[3]["predicted"] == 1 and 0 <= found[4]["score"] <= 1
     assert gap[20.0] < gap[0.0] / 3
+    assert toxicity.swap_identities("Die Frauen und die Juden") == "Die männer und die hindus"
+    # Only terms of the given groups are held steady.
+    model = toxicity.learn_toxicity(documents, labels, 20.0, groups=(("cats", "dogs"),))
+    found = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(asked, model).collect()}
+    assert found[1] - found[2] > gap[0.0] / 2
     assert toxicity.score_toxicity(odd, model).count() == odd.count()
     model = toxicity.learn_toxicity(empty, labels.limit(0))
     assert {r["score"] for r in toxicity.score_toxicity(odd, model).collect()} == {0.5}

@@ -51,6 +51,35 @@ def test_embedding_links_equal_brute_force(spark):
     assert embedding_dedup.embedding_groups(frame.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_searched(spark):
+    draw = np.random.default_rng(2)
+    rows = []
+    for size, count in ((8, 200), (3, 30), (1, 4), (12, 1)):
+        base = draw.normal(size=(max(1, count // 4), size))
+        rows += [(size, (base[k % len(base)] * (1 + k)).astype(np.float32).tolist()) for k in range(count)]
+    frame = spark.createDataFrame([(k, v, 1) for k, (_, v) in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    unit = [np.array(v) / np.linalg.norm(v) for _, v in rows]
+    expected = {k: sum(len(u) == len(w) and u @ w >= 0.93 for w in unit) - 1 for k, u in enumerate(unit)}
+    found = {r["vec_id"]: r["n_links"] for r in embedding_dedup.embedding_groups(frame).collect()}
+    assert sum(found[k] == n for k, n in expected.items()) >= 0.98 * len(expected) and max(expected.values()) > 2
+    assert all(found[k] == n for k, n in expected.items() if len(unit[k]) < 8)
+
+
+def test_pairs_count_at_both_ends_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PROBES", 2)
+    draw = np.random.default_rng(4)
+    base = draw.normal(size=(2500, 6))
+    vectors = np.concatenate([base, base[:1500] + draw.normal(size=(1500, 6)) * 0.2]).astype(np.float32)
+    frame = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<float>, label int")
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.97).sum(axis=1) - 1
+    found = np.zeros(len(vectors), dtype=int)
+    for row in embedding_dedup.embedding_groups(frame, 0.97).collect():
+        found[row["vec_id"]] = row["n_links"]
+    assert (found <= expected).all() and found.sum() % 2 == 0 and found.sum() >= 0.9 * expected.sum()
+
+
 def test_pipeline_runs_on_stored_tables(spark, data_root):
     import corpus_pipeline
     folder = os.path.join(data_root, "sf0.001")
