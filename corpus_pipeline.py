@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbstat.llm import decontamination, jaccard_join, language, packing, substring_dedup
@@ -20,15 +20,26 @@ from limbstat.tables import read_table
 LEAST_CERTAINTY = 0.5
 
 
+def _set_aside(docs: DataFrame) -> Column:
+    """All columns but the text as one, so that no operator's own columns replace them."""
+    return F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+
+
+def _restored(docs: DataFrame, new: dict[str, Column]) -> list[Column]:
+    """The columns of ``docs`` again, some with new values."""
+    return [new[c].alias(c) if c in new else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language is recognised, and set ``lang`` to it.
 
     The model learns from the languages that the documents state. Documents
-    without letters, or as likely in another language, go."""
+    without letters (null texts too), or as likely in another language, go. Other
+    columns stay as they are, whatever their names."""
     model = language.learn_languages(docs)
-    found = language.predict_languages(docs, model)
+    found = language.predict_languages(docs.select("text", _set_aside(docs)), model)
     return (found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_CERTAINTY))
-            .withColumn("lang", F.col("lang_pred")).select(docs.columns))
+            .select(*_restored(docs, {"text": F.col("text"), "lang": F.col("lang_pred")})))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,19 +52,31 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that occur in earlier documents, and documents of which nothing is left."""
-    cleaned = substring_dedup.remove_repeats(docs).where("n_removed < n_words")
-    return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Remove passages that occur in earlier documents, and documents of which nothing is left.
+
+    Documents without words go. Rows that share doc_id and text count as one document
+    and stay together. ``n_chars`` follows the text; other columns stay as they are."""
+    cleaned = substring_dedup.remove_repeats(docs.select("doc_id", "text", _set_aside(docs)))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return cleaned.where("n_removed < n_words").select(*_restored(docs, new))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain benchmark items."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain benchmark items.
+
+    Each row is judged by its own text, so rows without doc_id, or with a repeated
+    one, stay or go on their own."""
+    own = F.xxhash64("doc_id", "text")
+    judged = docs.select(own.alias("doc_id"), "text")
+    leaks = decontamination.find_leaks(judged, read_table(spark, sf_dir, "benchmark")).select(
+        F.col("doc_id").alias("leak")).distinct().hint("shuffle_hash")
+    return docs.join(leaks, own == leaks["leak"], "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into token pieces and place them in training sequences."""
+    """Cut the documents into token pieces and place them in training sequences.
+
+    A null text is packed as its end mark alone, and repeated rows are packed each."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
 
 
