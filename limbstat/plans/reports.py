@@ -7,11 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limbstat.functions.keys import report_version
 from limbstat.operators import cdc, history, publish
 from limbstat.operators import reports as rep
 from limbstat.plans.cdc import DECODE_CHANGE_MESSAGES_SQL
 from limbstat.plans.mart import SIGNAL_READ_COLUMNS, build_signal_mart
+from limbstat.session import cut_lineage, scratch_path
 from limbstat.sources.catalog import scratch_database
+from limbstat.sources.report_files import read_documents, write_documents
 from limbstat.tables import read_table
 
 REPORT_RUN_DATE = dt.date(2025, 1, 1)
@@ -50,6 +53,21 @@ def report_mart(spark: SparkSession, root: str, run_date: dt.date = REPORT_RUN_D
     return publish.numbered_run(build_signal_mart(spark, root), run_date)
 
 
+def publish_report_documents(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the day's report of every customer as one JSON file under its key in the
+    folder ``target`` (by default a fresh one under the checkpoint root), and return
+    the rows read back from the files.
+
+    Emails left out because they share a key are stored in ``<target>_left_out``."""
+    target = target or f"{scratch_path(spark, 'reports')}/documents"
+    mart = cut_lineage(report_mart(spark, root))
+    documents, left_out = rep.keyed_documents(mart, report_version(F.lit(REPORT_RUN_DATE)))
+    left_out.write.mode("overwrite").parquet(f"{target}_left_out")
+    stored = read_documents(write_documents(documents, target), target)
+    rows = rep.document_rows(stored.withColumn("stored_at", F.lit(None).cast("timestamp_ntz")))
+    return rows.select("cache_key", "position", *rep.REPORT_COLUMNS)
+
+
 def report_for_email(spark: SparkSession, root: str,
                      email: str = "ilvena.tarosk1@example.com") -> DataFrame:
     """One email's report rows, newest signal first."""
@@ -188,6 +206,22 @@ SELECT id, email,
 FROM ({REPORT_MART_SQL}) m WHERE email IS NOT NULL
 """
 
+# Documents of emails that share their key with no other email, as rows.
+PUBLISH_REPORT_DOCUMENTS_SQL = f"""
+WITH k AS (
+  SELECT *, 'reports/' || replace(email, '/', '_') || '/report-2025-01-01.json' AS cache_key
+  FROM ({REPORT_MART_SQL}) m WHERE email <> ''
+)
+SELECT cache_key,
+  CAST(row_number() OVER (PARTITION BY email ORDER BY last_signal_time DESC NULLS FIRST, id) AS INTEGER) AS position,
+  * EXCLUDE (cache_key, run_date, avg_signal_frequency, avg_signal_duration, avg_signal_amplitude, last_signal_time),
+  CAST(avg_signal_frequency AS DOUBLE) AS avg_signal_frequency,
+  CAST(avg_signal_duration AS DOUBLE) AS avg_signal_duration,
+  CAST(avg_signal_amplitude AS DOUBLE) AS avg_signal_amplitude,
+  regexp_replace(strftime(last_signal_time, '%Y-%m-%dT%H:%M:%S.%f'), '[.]000000$', '') AS last_signal_time
+FROM k WHERE cache_key IN (SELECT cache_key FROM k GROUP BY cache_key HAVING count(DISTINCT email) = 1)
+"""
+
 REPORT_ROW_COUNTS_SQL = f"""
 WITH e AS (SELECT DISTINCT email FROM report_requests WHERE email IS NOT NULL),
 c AS (SELECT email, count(*) AS n FROM ({REPORT_MART_SQL}) m WHERE email IS NOT NULL GROUP BY email)

@@ -12,6 +12,7 @@ CASES = [
     (reports.read_report_cache, reports.READ_REPORT_CACHE_SQL),
     (reports.report_display_rows, reports.REPORT_DISPLAY_ROWS_SQL),
     (reports.report_request_stats, reports.REPORT_REQUEST_STATS_SQL),
+    (reports.publish_report_documents, reports.PUBLISH_REPORT_DOCUMENTS_SQL),
     (reports.publish_mart_runs, reports.PUBLISH_MART_RUNS_SQL),
     (reports.backfill_mart_history, reports.BACKFILL_MART_HISTORY_SQL),
 ]
