@@ -18,6 +18,9 @@ from limbstat.functions.keys import change_time, delete_flag, month_bucket_of_mi
 from limbstat.operators.serial import number_rows
 from limbstat.schemas import CHANGE_ENVELOPE, CHANGE_PAYLOAD, CRM, CRM_COLUMNS, CRM_TEXT_COLUMNS
 
+# Buckets of ids whose check sums tell whether two copies of a table differ there.
+COMPARED_BUCKETS = 1 << 18
+
 REPLICA_VALUE_COLUMNS = ["name", "email", "age", "gender", "country", "address", "phone"]
 
 
@@ -216,13 +219,33 @@ def _row_struct(prefix: str | None = None) -> Column:
     return F.struct(*fields).cast(CRM)
 
 
+def differing_rows(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of two copies of a table that may differ.
+
+    Ids are dealt to buckets, and each bucket's rows of both copies are summed up in
+    one pair of check sums, in which equal rows cancel out. Rows of buckets that are
+    left with nothing are equal in both copies and drop out here."""
+    # Nulls don't change a hash, so each column also says whether it is null.
+    content = [*CRM_COLUMNS, *[F.isnull(c) for c in CRM_COLUMNS]]
+    bucket = F.pmod(F.xxhash64("id"), F.lit(COMPARED_BUCKETS)).cast("int")
+    rows = lambda df: df.select(bucket.alias("_bucket"), F.xxhash64(*content).alias("a"),
+                                F.xxhash64(F.lit(1), *content).alias("b"))
+    changed = (rows(first).unionAll(rows(second)).groupBy("_bucket").agg(F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
+               .where("a <> 0 or b <> 0").select("_bucket"))
+    # At most COMPARED_BUCKETS numbers.
+    left = lambda df: df.withColumn("_bucket", bucket).join(F.broadcast(changed), "_bucket", "left_semi").drop("_bucket")
+    return left(first), left(second)
+
+
 def capture_changes(first: DataFrame, second: DataFrame, first_ts_ms: Column,
                     second_ts_ms: Column) -> DataFrame:
     """Change events between two full copies of a table keyed by ``id``:
     'r' for every first row, then 'c', 'u' and 'd' at the second time.
-    Rows compare exactly and NULL-safely; unchanged ids give no later event."""
+    Rows compare exactly and NULL-safely; unchanged ids give no later event. Only
+    rows of buckets whose check sums differ are joined."""
     reads = first.select(F.col("id"), F.lit("r").alias("op"), first_ts_ms.alias("ts_ms"),
                          F.lit(None).cast(CRM).alias("before"), _row_struct().alias("after"))
+    first, second = differing_rows(first, second)
     a = first.select(F.col("id").alias("_id"), _row_struct().alias("_row"))
     b = second.select(F.col("id").alias("_id"), _row_struct().alias("_row"))
     both = a.alias("a").join(b.alias("b"), F.col("a._id") == F.col("b._id"), "full_outer")

@@ -68,15 +68,23 @@ def publish_report_documents(spark: SparkSession, root: str, target: str | None
     return rows.select("cache_key", "position", *rep.REPORT_COLUMNS)
 
 
-def report_for_email(spark: SparkSession, root: str,
-                     email: str = "ilvena.tarosk1@example.com") -> DataFrame:
-    """One email's report rows, newest signal first."""
-    return rep.rows_for(report_mart(spark, root), "email", email)
+def _rows_for(spark: SparkSession, root: str, column: str, value, mart_path: str | None) -> DataFrame:
+    mart = spark.read.parquet(mart_path) if mart_path else report_mart(spark, root)
+    return rep.rows_for(mart, column, value)
 
 
-def report_for_user_id(spark: SparkSession, root: str, user_id: int = 1) -> DataFrame:
-    """One customer's report rows selected by id, newest signal first."""
-    return rep.rows_for(report_mart(spark, root), "user_id", user_id)
+def report_for_email(spark: SparkSession, root: str, email: str = "ilvena.tarosk1@example.com",
+                     mart_path: str | None = None) -> DataFrame:
+    """One email's report rows, newest signal first.
+
+    They are read from the mart that ``store_report_mart`` keeps at ``mart_path``;
+    without one the mart is built."""
+    return _rows_for(spark, root, "email", email, mart_path)
+
+
+def report_for_user_id(spark: SparkSession, root: str, user_id: int = 1, mart_path: str | None = None) -> DataFrame:
+    """As :func:`report_for_email`, for one customer id."""
+    return _rows_for(spark, root, "user_id", user_id, mart_path)
 
 
 def report_positions(spark: SparkSession, root: str) -> DataFrame:

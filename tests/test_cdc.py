@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from limbstat.operators import cdc as cdc_ops
 from limbstat.plans import cdc
 from tests.helpers import assert_matches_sql
 
@@ -29,3 +31,17 @@ def test_job_matches_sql(spark, data_root, job, sql, folder):
     if job is cdc.decode_change_messages:
         sql = f"SELECT * EXCLUDE (op) FROM ({sql})"
     assert_matches_sql(df, root, sql)
+
+
+def test_equal_buckets_are_not_compared(spark):
+    # Made-up customers; nulls that move between columns and swapped values must count as changes.
+    columns = "id int, name string, email string, age int, gender string, country string, address string, phone string"
+    row = lambda k, name="n", email="e": (k, name, email, k, None, "x", "y", "z")
+    first = [row(k) for k in range(2000)] + [row(2000, "a", None), row(2001, "a", "b"), row(2002)]
+    second = [row(k) for k in range(2000)] + [row(2000, None, "a"), row(2001, "b", "a"), row(2003)]
+    one, two = (spark.createDataFrame(rows, columns) for rows in (first, second))
+    left = cdc_ops.differing_rows(one, two)
+    assert all({2000, 2001} <= {r["id"] for r in df.collect()} and df.count() < 20 for df in left)
+    events = cdc_ops.capture_changes(one, two, F.lit(1), F.lit(2)).where("op <> 'r'").collect()
+    assert {(r["id"], r["op"]) for r in events} == {(2000, "u"), (2001, "u"), (2002, "d"), (2003, "c")}
+    assert [df.count() for df in cdc_ops.differing_rows(one, one)] == [0, 0]

@@ -44,9 +44,36 @@ def test_newest_version_uses_an_aggregate_not_a_window(spark, sf001):
     assert "partial_max" in text
 
 
-def test_report_filter_reaches_a_stored_mart_scan(spark, sf001, tmp_path):
-    path = str(tmp_path / "mart")
-    report_plans.report_mart(spark, sf001).write.parquet(path)
+def rows_scanned(df):
+    """How many rows the plan's scan gave, after a run."""
+    df.collect()
+    nodes, found = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.getClass().getSimpleName() == "FileSourceScanExec":
+            found += node.metrics().apply("numOutputRows").value()
+        children = node.children()
+        nodes += [children.apply(k) for k in range(children.size())]
+    return found
+
+
+def test_one_report_reads_little_of_a_stored_mart(spark, sf01, tmp_path, monkeypatch):
+    path, email = str(tmp_path / "mart"), "ilvena.tarosk1@example.com"
+    mart = report_plans.report_mart(spark, sf01)
+    expected = {name: job(spark, sf01).collect() for name, job in (
+        ("email", report_plans.report_for_email), ("user_id", report_plans.report_for_user_id))}
+    # So small a mart would otherwise end up in one file.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        reports.store_report_mart(mart, path)
+        total = spark.read.parquet(path).count()
+        for column, value in (("email", email), ("user_id", 1)):
+            assert 0 < rows_scanned(reports.matching_rows(spark.read.parquet(path), column, value)) < total / 2
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    monkeypatch.delattr(report_plans, "build_signal_mart")
+    assert report_plans.report_for_email(spark, sf01, mart_path=path).collect() == expected["email"]
+    assert report_plans.report_for_user_id(spark, sf01, mart_path=path).collect() == expected["user_id"]
     stored = spark.read.parquet(path)
-    text = plan_text(reports.matching_rows(stored, "email", "ilvena.tarosk1@example.com"))
-    assert "PushedFilters: [IsNotNull(email), EqualTo(email,ilvena.tarosk1@example.com)]" in text
+    matching = reports.matching_rows(stored, "email", email)
+    assert f"PushedFilters: [IsNotNull(email), EqualTo(email,{email})]" in plan_text(matching)
