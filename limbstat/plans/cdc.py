@@ -184,6 +184,21 @@ SELECT * FROM ({DECODE_CHANGE_MESSAGES_SQL}) d
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, msg_offset DESC) = 1
 """
 
+# Messages that are newer than all before them, where what they show differs from the one before.
+CUSTOMER_UPDATE_FEED_SQL = f"""
+WITH d AS (
+  SELECT *, max(ts) OVER (PARTITION BY id ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top
+  FROM ({DECODE_CHANGE_MESSAGES_SQL}) m
+), n AS (
+  SELECT *, CASE WHEN is_deleted = 0 THEN row(name, email, age, gender, country, address, phone) END AS shown
+  FROM d WHERE top IS NULL OR ts >= top
+), p AS (SELECT *, lag(shown) OVER (PARTITION BY id ORDER BY msg_offset) AS before FROM n)
+SELECT msg_offset, id,
+  CASE WHEN before IS NULL THEN 'added' WHEN shown IS NULL THEN 'removed' ELSE 'updated' END AS change,
+  {', '.join(f"CASE WHEN shown IS NOT NULL THEN {c} END AS {c}" for c in CRM_COLUMNS if c != 'id')}, ts
+FROM p WHERE shown IS DISTINCT FROM before
+"""
+
 CURRENT_CUSTOMERS_SQL = f"""
 SELECT id, name, email, age, gender, country, address, phone, ts, msg_offset
 FROM ({_LATEST_PER_ID_SQL}) l WHERE is_deleted = 0
