@@ -141,3 +141,27 @@ def sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Usage sessions per user: a new session starts at the first reading and
     after any silence longer than ``gap_minutes``."""
     return sessions_of_cells(session_cells(readings, gap_minutes), gap_minutes)
+
+
+def use_retention(readings: DataFrame, crm: DataFrame) -> DataFrame:
+    """For the customers of each month of first use, how many were active in every
+    month since, and how many were never seen again from that month on."""
+    month = F.year("signal_time") * 12 + F.month("signal_time") - 1
+    # One row for each customer and month with readings, combined before the shuffle.
+    used = (readings.where("signal_time is not null and user_id is not null")
+            .groupBy("user_id", month.alias("month")).agg(F.count(F.lit(1)).alias("readings"))
+            .join(crm.select(F.col("id").alias("user_id")).distinct(), "user_id", "left_semi"))
+    own = Window.partitionBy("user_id")
+    used = used.select("month", F.min("month").over(own).alias("cohort"), F.max("month").over(own).alias("last"))
+    # From here on, one row for each pair of months.
+    counts = used.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"),
+                                                 F.count_if(F.col("month") == F.col("last")).alias("ended"))
+    latest = counts.agg(F.max("month").alias("latest"))
+    months = (counts.where("cohort = month").select("cohort", F.col("active").alias("customers")).join(F.broadcast(latest))
+              .withColumn("month", F.explode(F.sequence("cohort", "latest"))))
+    earlier = Window.partitionBy("cohort").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    known = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    first_day = F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1))
+    return months.join(counts, ["cohort", "month"], "left").select(
+        first_day.alias("cohort_month"), (F.col("month") - F.col("cohort")).alias("months_since"), "customers",
+        known(F.col("active")).alias("active"), known(F.sum("ended").over(earlier)).alias("stopped"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from limbstat.functions.keys import safe_email
@@ -96,3 +96,21 @@ def signal_profile(readings: DataFrame, columns: list[str]) -> DataFrame:
 
     types = dict(readings.dtypes)
     return reduce(DataFrame.unionAll, [profile(c, types[c]) for c in columns])
+
+
+def clean_readings(readings: DataFrame, crm: DataFrame) -> DataFrame:
+    """Every reading with one spelling per prosthesis type and muscle group, and its
+    ``status``.
+
+    It is 'unowned' when no customer has its ``user_id``, else 'repeated' when a
+    reading of smaller id is equal in all other cleaned columns, else 'kept'."""
+    plain = lambda c: F.nullif(F.lower(F.trim(c)), F.lit(""))
+    cleaned = readings.withColumns({c: plain(c) for c in ("prosthesis_type", "muscle_group")})
+    values = [c for c in readings.columns if c != "id"]
+    # Equal readings are few, whoever sent them, so this also spreads the readings of busy customers.
+    earliest = F.min("id").over(Window.partitionBy(*values))
+    owners = crm.select(F.col("id").alias("_owner")).where("_owner is not null").distinct()
+    owned = cleaned.withColumn("_first", earliest).join(owners, F.col("user_id") == F.col("_owner"), "left")
+    status = (F.when(F.col("_owner").isNull(), "unowned").when(F.col("id") > F.col("_first"), "repeated")
+              .otherwise("kept"))
+    return owned.select("id", status.alias("status"), *values)

@@ -166,3 +166,27 @@ SELECT r.id, r.user_id, r.signal_time,
   CASE WHEN v.is_deleted = 0 THEN v.country END AS country
 FROM signal_readings r ASOF LEFT JOIN v ON r.user_id = v.id AND r.signal_time >= v.ts
 """
+
+
+def prosthesis_use_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers keep using their prosthesis in the months after their first
+    signal, and how many have stopped for good."""
+    readings = read_table(spark, root, "signal_readings", ["user_id", "signal_time"])
+    return act.use_retention(readings, read_table(spark, root, "crm_customers", ["id"]))
+
+
+PROSTHESIS_USE_RETENTION_SQL = """
+WITH u AS (
+  SELECT DISTINCT user_id, date_trunc('month', signal_time) AS month FROM signal_readings
+  WHERE signal_time IS NOT NULL AND user_id IN (SELECT id FROM crm_customers WHERE id IS NOT NULL)
+), c AS (SELECT user_id, min(month) AS cohort, max(month) AS last FROM u GROUP BY user_id),
+m AS (
+  SELECT DISTINCT cohort, unnest(range(CAST(date_diff('month', cohort, (SELECT max(month) FROM u)) AS BIGINT) + 1)) AS k
+  FROM c
+), g AS (SELECT cohort, k, CAST(cohort + to_months(CAST(k AS INTEGER)) AS TIMESTAMP) AS month FROM m)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(k AS INTEGER) AS months_since,
+  (SELECT count(*) FROM c WHERE c.cohort = g.cohort) AS customers,
+  (SELECT count(*) FROM c JOIN u USING (user_id) WHERE c.cohort = g.cohort AND u.month = g.month) AS active,
+  (SELECT count(*) FROM c WHERE c.cohort = g.cohort AND c.last < g.month) AS stopped
+FROM g
+"""

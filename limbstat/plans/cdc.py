@@ -104,6 +104,17 @@ def _snapshots(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, in
     return first, second, _epoch_ms_utc(lo), _epoch_ms_utc(hi)
 
 
+def restore_customers_from_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The current customer table from the earlier snapshot and the changes after it,
+    for when older change messages are no longer kept."""
+    snapshot, _, taken_ms, _ = _snapshots(spark, root)
+    taken = F.timestamp_millis(F.lit(taken_ms))
+    rows = cdc.with_replica_defaults(snapshot).select(
+        "*", taken.alias("ts"), F.lit(0).alias("is_deleted"), F.lit(None).cast("long").alias("msg_offset"))
+    changes = _decoded(spark, root).where(F.col("ts") > taken)
+    return cdc.current_customers(rows.unionByName(changes.select(*rows.columns)))
+
+
 def capture_crm_changes(spark: SparkSession, root: str) -> DataFrame:
     """Change events between the earlier and the later CRM snapshot."""
     first, second, lo_ms, hi_ms = _snapshots(spark, root)
@@ -321,3 +332,16 @@ SELECT id,
   CASE WHEN rid IS NOT NULL AND sid IS NOT NULL THEN diffs ELSE []::VARCHAR[] END AS differing
 FROM j WHERE rid IS NULL OR sid IS NULL OR len(diffs) > 0
 """
+
+RESTORE_CUSTOMERS_FROM_SNAPSHOT_SQL = f"""
+WITH s AS (SELECT * FROM crm_snapshots WHERE taken_at = (SELECT min(taken_at) FROM crm_snapshots)),
+c AS (
+  SELECT * FROM ({DECODE_CHANGE_MESSAGES_SQL}) d WHERE ts > (SELECT min(taken_at) FROM crm_snapshots)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, msg_offset DESC) = 1
+)
+SELECT id, name, email, age, gender, country, address, phone, ts, msg_offset FROM c WHERE is_deleted = 0
+UNION ALL
+SELECT id, coalesce(name, ''), coalesce(email, ''), coalesce(age, 0), coalesce(gender, ''), coalesce(country, ''),
+  coalesce(address, ''), coalesce(phone, ''), taken_at, NULL
+FROM s WHERE id NOT IN (SELECT id FROM c)
+"""

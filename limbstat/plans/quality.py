@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from limbstat.operators import mart as mart_ops
 from limbstat.operators import quality as q
 from limbstat.schemas import CRM_COLUMNS
-from limbstat.tables import read_table
+from limbstat.session import cut_lineage, scratch_path
+from limbstat.tables import read_table, table_path
 
 SIGNAL_VALUE_COLUMNS = ["user_id", "prosthesis_type", "muscle_group", "signal_frequency",
                         "signal_duration", "signal_amplitude", "signal_time"]
@@ -149,3 +150,29 @@ SIGNAL_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"count(DISTINCT {c}) AS distinct_count, {_range_text(c, 'min')} AS min_value, "
     f"{_range_text(c, 'max')} AS max_value FROM signal_readings"
     for c in SIGNAL_ALL_COLUMNS)
+
+
+def clean_signal_readings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the readings worth analysing to the table ``signal_readings`` in the folder
+    ``target`` (by default a fresh one under the checkpoint root), and the others with
+    their status to ``quarantine`` beside it. Returns all of them with their status."""
+    target = target or scratch_path(spark, "clean")
+    readings = read_table(spark, root, "signal_readings", SIGNAL_ALL_COLUMNS)
+    cleaned = cut_lineage(q.clean_readings(readings, read_table(spark, root, "crm_customers", ["id"])))
+    cleaned.where("status = 'kept'").drop("status").write.parquet(table_path(target, "signal_readings"))
+    cleaned.where("status <> 'kept'").write.parquet(table_path(target, "quarantine"))
+    return cleaned
+
+
+CLEAN_SIGNAL_READINGS_SQL = """
+WITH c AS (
+  SELECT * REPLACE (nullif(lower(trim(prosthesis_type)), '') AS prosthesis_type,
+                    nullif(lower(trim(muscle_group)), '') AS muscle_group)
+  FROM signal_readings
+)
+SELECT CASE WHEN user_id IS NULL OR user_id NOT IN (SELECT id FROM crm_customers WHERE id IS NOT NULL) THEN 'unowned'
+            WHEN id > min(id) OVER (PARTITION BY user_id, prosthesis_type, muscle_group, signal_frequency,
+                                                 signal_duration, signal_amplitude, signal_time) THEN 'repeated'
+            ELSE 'kept' END AS status, *
+FROM c
+"""

@@ -10,6 +10,7 @@ CASES = [
     (cdc.change_message_rejects, cdc.CHANGE_MESSAGE_REJECTS_SQL),
     (cdc.replica_latest_per_month, cdc.REPLICA_LATEST_PER_MONTH_SQL),
     (cdc.current_customers, cdc.CURRENT_CUSTOMERS_SQL),
+    (cdc.restore_customers_from_snapshot, cdc.RESTORE_CUSTOMERS_FROM_SNAPSHOT_SQL),
     (cdc.customers_as_of, cdc.CUSTOMERS_AS_OF_SQL),
     (cdc.deleted_customers, cdc.DELETED_CUSTOMERS_SQL),
     (cdc.customer_change_history, cdc.CUSTOMER_CHANGE_HISTORY_SQL),

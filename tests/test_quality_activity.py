@@ -13,6 +13,8 @@ CASES = [
     (quality.report_key_collisions, quality.REPORT_KEY_COLLISIONS_SQL),
     (quality.crm_column_profile, quality.CRM_COLUMN_PROFILE_SQL),
     (quality.signal_column_profile, quality.SIGNAL_COLUMN_PROFILE_SQL),
+    (quality.clean_signal_readings, quality.CLEAN_SIGNAL_READINGS_SQL),
+    (activity.prosthesis_use_retention, activity.PROSTHESIS_USE_RETENTION_SQL),
     (activity.signal_group_stats, activity.SIGNAL_GROUP_STATS_SQL),
     (activity.daily_signal_activity, activity.DAILY_SIGNAL_ACTIVITY_SQL),
     (activity.last_reading_per_user, activity.LAST_READING_PER_USER_SQL),
@@ -29,3 +31,11 @@ CASES = [
 def test_job_matches_sql(spark, data_root, job, sql, folder):
     root = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, root), root, sql)
+
+
+def test_cleaning_clean_readings_changes_nothing(spark, sf001, tmp_path):
+    once = quality.clean_signal_readings(spark, sf001, str(tmp_path))
+    kept = spark.read.parquet(str(tmp_path / "signal_readings.parquet"))
+    again = quality.q.clean_readings(kept, spark.read.parquet(f"{sf001}/crm_customers.parquet"))
+    assert sorted(again.collect(), key=str) == sorted(once.where("status = 'kept'").collect(), key=str)
+    assert spark.read.parquet(str(tmp_path / "quarantine.parquet")).count() + kept.count() == once.count()
