@@ -112,6 +112,12 @@ def read_report_cache(spark: SparkSession, root: str) -> DataFrame:
     return rep.document_rows(read_table(spark, root, "report_cache", ["cache_key", "body", "stored_at"]))
 
 
+def stale_report_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which stored report documents no longer match the mart, and what changed in each."""
+    return rep.stale_documents(read_table(spark, root, "report_cache", ["cache_key", "body", "stored_at"]),
+                               report_mart(spark, root))
+
+
 def report_display_rows(spark: SparkSession, root: str) -> DataFrame:
     """Display text of every report row."""
     return rep.display_rows(report_mart(spark, root))
@@ -307,3 +313,29 @@ SELECT day, count(*) AS requests, count(*) FILTER (WHERE source IS NULL) AS fail
   count(*) FILTER (WHERE empty) AS empty
 FROM x GROUP BY day
 """
+
+STALE_REPORT_DOCUMENTS_SQL = f"""
+WITH l AS (
+  SELECT cache_key, user_id, prosthesis_type, muscle_group, count(*) AS lines,
+    min(row(user_name, email, CAST(avg_signal_frequency AS DECIMAL(10,4)), CAST(avg_signal_duration AS DECIMAL(10,4)),
+            CAST(avg_signal_amplitude AS DECIMAL(10,4)), TRY_CAST(last_signal_time AS TIMESTAMP))) AS shown
+  FROM ({READ_REPORT_CACHE_SQL}) r GROUP BY ALL
+), m AS (
+  SELECT cache_key, user_id, prosthesis_type, muscle_group,
+    row(user_name, email, avg_signal_frequency, avg_signal_duration, avg_signal_amplitude, last_signal_time) AS wanted
+  FROM report_cache c JOIN ({REPORT_MART_SQL}) m
+    ON replace(m.email, '/', '_') = regexp_extract(c.cache_key, '^reports/(.*)/report-', 1)
+), g AS (
+  SELECT coalesce(l.cache_key, m.cache_key) AS cache_key, l.cache_key IS NULL AS missing, m.cache_key IS NULL AS gone,
+    lines > 1 OR shown IS DISTINCT FROM wanted AS differs
+  FROM l FULL JOIN m ON l.cache_key = m.cache_key AND l.user_id IS NOT DISTINCT FROM m.user_id
+    AND l.prosthesis_type IS NOT DISTINCT FROM m.prosthesis_type AND l.muscle_group IS NOT DISTINCT FROM m.muscle_group
+), n AS (
+  SELECT cache_key, count(*) FILTER (WHERE missing) AS missing,
+    count(*) FILTER (WHERE NOT missing AND NOT gone AND differs) AS changed, count(*) FILTER (WHERE gone) AS gone
+  FROM g GROUP BY cache_key
+)
+SELECT cache_key, coalesce(missing + changed + gone, 0) > 0 AS stale, coalesce(missing, 0) AS missing,
+  coalesce(changed, 0) AS changed, coalesce(gone, 0) AS gone
+FROM report_cache LEFT JOIN n USING (cache_key)
+"""

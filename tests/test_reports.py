@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
+from limbstat.operators import reports as rep
 from limbstat.plans import reports
+from limbstat.sources.report_files import read_documents
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -13,6 +16,7 @@ CASES = [
     (reports.report_display_rows, reports.REPORT_DISPLAY_ROWS_SQL),
     (reports.report_request_stats, reports.REPORT_REQUEST_STATS_SQL),
     (reports.publish_report_documents, reports.PUBLISH_REPORT_DOCUMENTS_SQL),
+    (reports.stale_report_documents, reports.STALE_REPORT_DOCUMENTS_SQL),
     (reports.publish_mart_runs, reports.PUBLISH_MART_RUNS_SQL),
     (reports.backfill_mart_history, reports.BACKFILL_MART_HISTORY_SQL),
 ]
@@ -23,3 +27,17 @@ CASES = [
 def test_job_matches_sql(spark, data_root, job, sql, folder):
     root = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, root), root, sql)
+
+
+def test_new_documents_are_never_stale(spark, sf001, tmp_path):
+    rows = reports.publish_report_documents(spark, sf001, str(tmp_path / "documents"))
+    stored = read_documents(rows.select("cache_key").distinct(), str(tmp_path / "documents"))
+    mart = reports.report_mart(spark, sf001)
+    found = rep.stale_documents(stored.withColumn("stored_at", F.lit(None)), mart)
+    assert found.where("stale").count() == 0 and found.count() > 50
+    # One customer's average changes, and another's rows go.
+    users = [r["user_id"] for r in mart.where("email <> ''").select("user_id").distinct().orderBy("user_id").limit(2).collect()]
+    changed = mart.where(F.col("user_id") != users[1]).withColumn("avg_signal_amplitude", F.when(
+        F.col("user_id") == users[0], F.lit(123456).cast("decimal(10,4)")).otherwise(F.col("avg_signal_amplitude")))
+    stale = rep.stale_documents(stored.withColumn("stored_at", F.lit(None)), changed).where("stale").collect()
+    assert sorted((r["changed"] > 0, r["gone"] > 0, r["missing"]) for r in stale) == [(False, True, 0), (True, False, 0)]
