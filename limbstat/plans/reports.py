@@ -123,6 +123,11 @@ def report_display_rows(spark: SparkSession, root: str) -> DataFrame:
     return rep.display_rows(report_mart(spark, root))
 
 
+def render_stored_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored report document as the report page shows it."""
+    return rep.rendered_documents(read_table(spark, root, "report_cache", ["cache_key", "body", "stored_at"]))
+
+
 def serve_report_requests(spark: SparkSession, root: str) -> DataFrame:
     """Answers to every report request: link, source and report rows."""
     requests = read_table(spark, root, "report_requests", ["request_id", "email", "requested_at"])

@@ -30,7 +30,14 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows by column name with no deduplication."""
+    """Append rows by column name with no deduplication.
+
+    The table must be there, and columns of other names or types than its own are an
+    error, since they would only show when the table is read."""
+    kinds = lambda frame: {f.name: f.dataType.simpleString() for f in frame.schema}
+    stored, given = kinds(df.sparkSession.read.parquet(path)), kinds(df)
+    if stored != given:
+        raise ValueError(f"columns don't fit {path}: {sorted(set(stored.items()) ^ set(given.items()))}")
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from limbstat.plans import ingest
 from limbstat.schemas import CRM, SIGNALS
 from limbstat.sources.insert_script import crm_statements, read_crm_script, write_script
-from limbstat.sources.tables import read_stored
+from limbstat.sources.tables import append_table, ensure_table, read_stored
 
 CRM_HEADER = "id,name,email,age,gender,country,address,phone\n"
 
@@ -89,6 +89,17 @@ def test_feeds_are_appended_and_rejects_listed(spark, sf001, tmp_path):
         assert names == {r["file_name"] for r in kept.collect()}
 
 
+def test_rows_of_another_shape_are_not_appended(spark, tmp_path):
+    path = str(tmp_path / "table")
+    ensure_table(spark, path, CRM)
+    row = spark.createDataFrame([(1, "Ann", "a@x", 30, "f", "Peru", "", "0")], CRM)
+    append_table(row.select(*reversed(row.columns)), path)
+    for other in (row.withColumn("age", F.col("age").cast("long")), row.drop("phone"), row.withColumn("more", F.lit(1))):
+        with pytest.raises(ValueError, match="don't fit"):
+            append_table(other, path)
+    assert read_stored(spark, path, CRM).collect() == row.collect()
+
+
 def test_a_script_is_one_file(spark, sf001, tmp_path):
     path = tmp_path / "crm.sql"
     statements = ingest.export_crm_insert_script(spark, sf001, str(path))

@@ -1,3 +1,7 @@
+import datetime as dt
+import json
+from decimal import ROUND_HALF_UP, Decimal as D
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,3 +45,33 @@ def test_new_documents_are_never_stale(spark, sf001, tmp_path):
         F.col("user_id") == users[0], F.lit(123456).cast("decimal(10,4)")).otherwise(F.col("avg_signal_amplitude")))
     stale = rep.stale_documents(stored.withColumn("stored_at", F.lit(None)), changed).where("stale").collect()
     assert sorted((r["changed"] > 0, r["gone"] > 0, r["missing"]) for r in stale) == [(False, True, 0), (True, False, 0)]
+
+
+def page_line(line):
+    """A line as the page shows it, put together without Spark."""
+    plain = lambda v: "" if v is None else f"{v:f}".rstrip("0").rstrip(".") if "." in f"{v:f}" else f"{v:f}"
+    amplitude, time = line.get("avg_signal_amplitude"), line.get("last_signal_time") or ""
+    try:
+        time = dt.datetime.fromisoformat(time).strftime("%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        pass
+    return (*[line.get(c) for c in ("id", "user_name", "email", "prosthesis_type", "muscle_group")],
+            plain(line.get("avg_signal_frequency")), plain(line.get("avg_signal_duration")),
+            "" if amplitude is None else str(amplitude.quantize(D("0.001"), ROUND_HALF_UP)), time)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_reports_look_as_on_the_page(spark, data_root, folder):
+    stored = spark.read.parquet(f"{data_root}/{folder}/report_cache.parquet").select("cache_key", "body").collect()
+    # Made-up lines with all that a page must take.
+    odd = ('[{"last_signal_time":"2024-13-40T25:61:00","avg_signal_amplitude":1.0005},{"last_signal_time":"n/a","id":null},'
+           '{"last_signal_time":"2024-02-29T01:02:03.5","avg_signal_frequency":90.1000,"avg_signal_duration":0.0000},{}]')
+    rows = [*map(tuple, stored), ("odd", odd)]
+    frame = spark.createDataFrame(rows, "cache_key string, body string").withColumn("stored_at", F.lit(None))
+    found = {r["cache_key"]: (r["records"], [tuple(line) for line in r["lines"]]) for r in rep.rendered_documents(frame).collect()}
+    parsed = {key: json.loads(body, parse_float=D, parse_int=lambda v: int(v)) for key, body in rows}
+    for lines in parsed.values():
+        for line in lines:
+            line.update({c: D(v) for c, v in line.items() if c.startswith("avg_") and v is not None})
+    assert found == {key: (len(lines), list(map(page_line, lines))) for key, lines in parsed.items()}
+    assert reports.render_stored_reports(spark, f"{data_root}/{folder}").count() == len(stored)
