@@ -24,25 +24,28 @@ COMPARED_BUCKETS = 1 << 18
 REPLICA_VALUE_COLUMNS = ["name", "email", "age", "gender", "country", "address", "phone"]
 
 
-def _member_type(value: Column, path: str) -> Column:
-    """The type name of a JSON value at ``path``, such as STRING or OBJECT<...>."""
-    member = F.try_variant_get(F.try_parse_json(value), path, "variant")
-    return F.coalesce(F.schema_of_variant(member), F.lit(""))
+def _type_of(value: Column) -> Column:
+    """The type name of a parsed JSON value, such as STRING or OBJECT<...>; '' when there is none."""
+    return F.coalesce(F.schema_of_variant(value), F.lit(""))
+
+
+def _alone(text: Column) -> Column:
+    """Whether a JSON text holds one value: the length of a list around it shows
+    anything that follows, which parsing doesn't."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one valid JSON object and nothing else; NULL gives False.
 
-    The variant parser refuses loose notation such as single quotes, and the
-    length of a list around the text shows anything that follows the object."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.startswith(_member_type(text, "$"), F.lit("OBJECT")) & alone, F.lit(False))
+    The variant parser refuses loose notation such as single quotes."""
+    return F.startswith(_type_of(F.try_parse_json(text)), F.lit("OBJECT")) & _alone(text)
 
 
 def _payload_text(value: Column) -> Column:
     """The 'payload' member when it is an object, else the message itself."""
-    return F.when(F.startswith(_member_type(value, "$.payload"), F.lit("OBJECT")),
-                  F.get_json_object(value, "$.payload")).otherwise(value)
+    payload = F.try_variant_get(F.try_parse_json(value), "$.payload", "variant")
+    return F.when(F.startswith(_type_of(payload), F.lit("OBJECT")), F.get_json_object(value, "$.payload")).otherwise(value)
 
 
 def decode_payload(payload: Column, offset: Column, offset_name: str) -> list[Column]:
@@ -66,17 +69,21 @@ def decode_payload(payload: Column, offset: Column, offset_name: str) -> list[Co
 
 
 def parse_change_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Adds ``_ok`` (the value is a JSON object) and ``_p`` (its flattened change)."""
-    value = F.col(value_col)
-    payload = F.col("_p")
-    marked = _member_type(F.col("_text"), "$.__deleted") == "STRING"
-    return (messages
-            .withColumn("_ok", is_json_object(value))
-            .withColumn("_text", F.when(F.col("_ok"), _payload_text(value)))
-            .withColumn("_p", F.from_json("_text", CHANGE_PAYLOAD))
-            .withColumn("_p", F.when(payload.isNotNull(), payload.withField(
-                "__deleted", F.when(marked, payload["__deleted"]))))
-            .drop("_text"))
+    """Adds ``_ok`` (the value is a JSON object) and ``_p`` (its flattened change).
+
+    The change is the 'payload' member when that is an object, else the message itself."""
+    value, member = F.col(value_col), lambda path: F.try_variant_get("_json", path, "variant")
+    wrapped = F.startswith(_type_of(member("$.payload")), F.lit("OBJECT"))
+    marked = _type_of(F.when(F.col("_wrapped"), member("$.payload.__deleted")).otherwise(member("$.__deleted")))
+    both = T.StructType([*CHANGE_PAYLOAD.fields, T.StructField("payload", CHANGE_PAYLOAD)])
+    flat = F.struct(*[F.col(f"_read.{name}").alias(name) for name in CHANGE_PAYLOAD.fieldNames()])
+    change = F.when(F.col("_wrapped"), F.col("_read.payload")).otherwise(flat)
+    return (messages.withColumn("_json", F.try_parse_json(value))
+            .withColumns({"_ok": F.startswith(_type_of(F.col("_json")), F.lit("OBJECT")) & _alone(value), "_wrapped": wrapped})
+            .withColumns({"_read": F.when(F.col("_ok"), F.from_json(value, both)), "_marked": marked == "STRING"})
+            .withColumn("_p", F.when(F.col("_ok"), change.withField(
+                "__deleted", F.when(F.col("_marked"), change["__deleted"]))))
+            .drop("_json", "_wrapped", "_read", "_marked"))
 
 
 def decode_change_messages(messages: DataFrame, offset_col: str = "msg_offset",
