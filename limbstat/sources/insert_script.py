@@ -4,6 +4,8 @@ CRM script read back into typed rows."""
 from __future__ import annotations
 
 import os
+import shutil
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,25 +51,55 @@ def signal_statements(readings: DataFrame) -> DataFrame:
                                           F.lit(");")).alias("statement"))
 
 
+def _copy_into(whole: str, start: int, piece: str) -> None:
+    """Copy the file ``piece`` into the file ``whole`` from byte ``start`` on."""
+    with open(piece, "rb") as source, open(os.open(whole, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as target:
+        target.seek(start)
+        shutil.copyfileobj(source, target, 1 << 20)
+
+
 def write_script(statements: DataFrame, path: str) -> None:
     """Write the statements as one text file at ``path``, one per line.
 
-    Statements are made in parallel, and one task writes them. The file takes its
-    name when it is complete; an existing one is an error."""
+    Each task writes its own statements, and these pieces become one file: in a mounted
+    folder each is copied to its place by a task of its own, and a store that can join
+    files, as HDFS can, does so without copying. Elsewhere one task writes everything.
+    The file takes its name when it is complete; an existing one is an error."""
     spark = statements.sparkSession
-    part = f"{path}.{os.urandom(6).hex()}"
-    statements.select("statement").repartition(1).write.text(part)
+    own = f"{path}.{os.urandom(6).hex()}"
     paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = paths(part).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    written = [s.getPath() for s in fs.listStatus(paths(part)) if s.getPath().getName().startswith("part-")]
-    if fs.exists(paths(path)):
-        fs.delete(paths(part), True)
-        raise FileExistsError(path)
-    if written:
-        fs.rename(written[0], paths(path))
+    fs = paths(own).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(paths(own))
+    folder = fs.resolvePath(paths(own)).toUri()
+    mounted = folder.getScheme() == "file"
+    lines = statements.select("statement")
+    if not mounted and not fs.hasPathCapability(paths(own), "fs.capability.paths.concat"):
+        lines = lines.repartition(1)
+    lines.write.text(f"{own}/pieces")
+    written = sorted((s.getPath().getName(), s.getLen()) for s in fs.listStatus(paths(f"{own}/pieces"))
+                     if s.getPath().getName().startswith("part-") and s.getLen())
+    whole = f"{own}/whole"
+    if not written:
+        fs.create(paths(whole)).close()
+    elif mounted:
+        starts = accumulate((size for _, size in written), initial=0)
+        places = [(start, f"{folder.getPath()}/pieces/{name}") for start, (name, _) in zip(starts, written)]
+        target = f"{folder.getPath()}/whole"
+        spark.sparkContext.parallelize(places, len(places)).foreach(lambda place: _copy_into(target, *place))
     else:
-        fs.create(paths(path)).close()
-    fs.delete(paths(part), True)
+        first, *others = [paths(f"{own}/pieces/{name}") for name, _ in written]
+        if others:
+            rest = spark.sparkContext._gateway.new_array(paths, len(others))
+            for i, other in enumerate(others):
+                rest[i] = other
+            fs.concat(first, rest)
+        fs.rename(first, paths(whole))
+    taken = fs.exists(paths(path))
+    if not taken:
+        fs.rename(paths(whole), paths(path))
+    fs.delete(paths(own), True)
+    if taken:
+        raise FileExistsError(path)
 
 
 def parse_crm_statements(lines: DataFrame, text_col: str = "value") -> DataFrame:

@@ -112,6 +112,21 @@ def test_a_script_is_one_file(spark, sf001, tmp_path):
     assert {p.name for p in tmp_path.iterdir() if not p.name.startswith(".")} == {"crm.sql", "none.sql"}
 
 
+def test_no_task_writes_a_whole_script(spark, tmp_path):
+    lines = spark.range(0, 1000, numPartitions=5).select(F.concat(F.lit("statement \u00e9 "), "id").alias("statement"))
+    context = spark.sparkContext
+    context.setJobGroup("script", "")
+    try:
+        write_script(lines, str(tmp_path / "script.sql"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("script") for stage in tracker.getJobInfo(job).stageIds]
+    assert {tracker.getStageInfo(stage).numTasks for stage in stages} == {5}
+    assert (tmp_path / "script.sql").read_text().splitlines() == [r.statement for r in lines.collect()]
+    assert [p.name for p in tmp_path.iterdir()] == ["script.sql"]
+
+
 def test_script_round_trip_keeps_line_breaks(spark, tmp_path):
     rows = [(1, "Ann", "a@x", 30, "", "", "1 Main St\nTown, 'Old'", "0"), (2, "B', 'o", "", 5, "", "", "\n", "")]
     crm = spark.createDataFrame(rows, CRM)
