@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import RandomForestClassifier
@@ -90,6 +92,19 @@ def _numeric_features(df: DataFrame) -> DataFrame:
     return out
 
 
+# The forest keeps each partition of its training rows whole, at some 240 bytes a row.
+TRAINING_ROWS_A_TASK = 1_000_000
+
+
+def in_even_tasks(rows: DataFrame, most: int = TRAINING_ROWS_A_TASK) -> DataFrame:
+    """The same rows, dealt out anew if a partition holds more than ``most`` of them."""
+    sizes = rows.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n"))
+    largest, total, partitions = sizes.agg(F.max("n"), F.sum("n"), F.count(F.lit(1))).first()
+    if (largest or 0) <= most:
+        return rows
+    return rows.repartition(max(partitions, math.ceil(total / most)))
+
+
 def muscle_group_model(train: DataFrame, num_trees: int = 20, max_depth: int = 10, seed: int = 7):
     """A random forest predicting the muscle group from prosthesis type and signal values.
 
@@ -117,7 +132,7 @@ def predict_muscle_group(model, rows: DataFrame) -> DataFrame:
 def classify_muscle_groups(readings: DataFrame, is_test) -> DataFrame:
     """Train on the labelled rows that are not test rows and predict the test rows."""
     labelled = readings.where(F.col("muscle_group").isNotNull())
-    model = muscle_group_model(labelled.where(~is_test))
+    model = muscle_group_model(in_even_tasks(labelled.where(~is_test)))
     return predict_muscle_group(model, labelled.where(is_test)).select("id", "predicted")
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from limbstat.operators.analytics import in_even_tasks
 from limbstat.plans import analytics
 from tests.helpers import duckdb_rows
 
@@ -124,6 +125,14 @@ def test_classifier_beats_type_baseline(spark, root):
     assert acc >= base + 0.02
 
 
+def test_training_rows_are_dealt_out_evenly(spark):
+    rows = spark.range(0, 1000, numPartitions=1)
+    dealt = in_even_tasks(rows, 100)
+    assert max(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()) <= 110
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+    assert in_even_tasks(rows, 1000) is rows and in_even_tasks(rows.limit(0), 1).count() == 0
+
+
 def test_anomaly_scores_cover_every_reading(spark, root):
     scores = analytics.signal_anomaly_scores(spark, root)
     n = spark.read.parquet(f"{root}/signal_readings.parquet").count()
