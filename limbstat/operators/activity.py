@@ -143,19 +143,29 @@ def sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return sessions_of_cells(session_cells(readings, gap_minutes), gap_minutes)
 
 
+def years_of_use(readings: DataFrame) -> DataFrame:
+    """One row for each user and year with readings: its months as bits, January the
+    lowest, and the first and last of them, counted from year 0."""
+    month = F.year("signal_time") * 12 + F.month("signal_time") - 1
+    return (readings.where("signal_time is not null and user_id is not null")
+            .groupBy("user_id", F.year("signal_time").alias("year"))
+            .agg(F.bit_or(F.expr("shiftleft(1, month(signal_time) - 1)")).alias("months"),
+                 F.min(month).alias("first"), F.max(month).alias("last")))
+
+
 def use_retention(readings: DataFrame, crm: DataFrame) -> DataFrame:
     """For the customers of each month of first use, how many were active in every
     month since, and how many were never seen again from that month on."""
-    month = F.year("signal_time") * 12 + F.month("signal_time") - 1
-    # One row for each customer and month with readings, combined before the shuffle.
-    used = (readings.where("signal_time is not null and user_id is not null")
-            .groupBy("user_id", month.alias("month")).agg(F.count(F.lit(1)).alias("readings"))
-            .join(crm.select(F.col("id").alias("user_id")).distinct(), "user_id", "left_semi"))
+    # An inner join, as Spark would move a semi join before the sums and so shuffle and sort every reading.
+    years = years_of_use(readings).join(crm.select(F.col("id").alias("user_id")).distinct(), "user_id")
     own = Window.partitionBy("user_id")
-    used = used.select("month", F.min("month").over(own).alias("cohort"), F.max("month").over(own).alias("last"))
-    # From here on, one row for each pair of months.
-    counts = used.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"),
-                                                 F.count_if(F.col("month") == F.col("last")).alias("ended"))
+    in_year = F.filter(F.sequence(F.lit(0), F.lit(11)), lambda i: F.getbit("months", i) == 1)
+    used = (years.select("year", "months", F.min("first").over(own).alias("cohort"), F.max("last").over(own).alias("last"))
+            .select("year", "cohort", "last", F.explode(in_year).alias("place"))
+            .select("cohort", "last", (F.col("year") * 12 + F.col("place")).alias("month")))
+    # From here on, one row for each pair of months; stored, as they are needed three times.
+    counts = cut_lineage(used.groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("active"), F.count_if(F.col("month") == F.col("last")).alias("ended")))
     latest = counts.agg(F.max("month").alias("latest"))
     months = (counts.where("cohort = month").select("cohort", F.col("active").alias("customers")).join(F.broadcast(latest))
               .withColumn("month", F.explode(F.sequence("cohort", "latest"))))

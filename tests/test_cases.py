@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from limbstat.functions.text import fixed_point_text, iso_timestamp, plain_decimal_text
-from limbstat.operators import cdc, ingest, reports
+from limbstat.operators import activity, cdc, ingest, reports
 from limbstat.operators import mart as mart_ops
 from limbstat.operators.serial import number_rows
 from limbstat.schemas import CRM, SIGNALS
@@ -295,3 +295,15 @@ def test_second_serving_run_is_all_cache(spark, sf001, tmp_path):
     back = reports.document_rows(stored.select("cache_key", "body", "stored_at"))
     served = first.where("source = 'generated'").select(F.sum(F.size("reports"))).first()[0]
     assert back.count() == served
+
+
+def test_months_of_use_are_one_row_a_year(spark):
+    times = [dt.datetime(2023, 12, 31, 23, 59), *(dt.datetime(2024, month, 5) for month in (1, 3, 12, 3))]
+    readings = spark.createDataFrame([(7, t) for t in times] + [(None, times[0]), (8, None)],
+                                     "user_id int, signal_time timestamp_ntz")
+    years = {r.year: (r.months, r.first, r.last) for r in activity.years_of_use(readings).collect()}
+    assert years == {2023: (1 << 11, 2023 * 12 + 11, 2023 * 12 + 11),
+                     2024: (1 | 1 << 2 | 1 << 11, 2024 * 12, 2024 * 12 + 11)}
+    use = activity.use_retention(readings, spark.createDataFrame([(7,), (7,), (9,)], "id int")).collect()
+    assert sorted((r.months_since, r.customers, r.active, r.stopped) for r in use) == [
+        (k, 1, int(k in (0, 1, 3, 12)), 0) for k in range(13)]
