@@ -54,11 +54,9 @@ def with_version_in_force(readings: DataFrame, versions: DataFrame) -> DataFrame
                         *[F.when(alive, F.col(f"_version.{c}")).alias(c) for c in VERSION_COLUMNS])
 
 
-def _first_run(micros: Column, run_dates: list[dt.date]) -> Column:
-    """The number of the first run at or after a time, by 00:00 UTC of its date;
-    NULL when all runs are earlier."""
-    days = [(day - dt.date(1970, 1, 1)).days for day in run_dates]
-    return F.coalesce(*[F.when(micros <= day * 86_400_000_000, F.lit(i)) for i, day in enumerate(days)])
+def _first_run(time: Column, starts: list[Column]) -> Column:
+    """The number of the first run that starts at or after a time; NULL when all runs are earlier."""
+    return F.coalesce(*[F.when(time <= start, F.lit(i)) for i, start in enumerate(starts)])
 
 
 def _spread(changes: DataFrame, keys: list[str], runs: int) -> DataFrame:
@@ -81,13 +79,18 @@ def mart_on_dates(versions: DataFrame, readings: DataFrame, run_dates: list[dt.d
     readings are summed up by the first run that sees them, and later runs add
     to the sums of earlier ones."""
     run_dates = sorted(set(run_dates))
-    newest = (versions.withColumn("run", _first_run(F.unix_micros("ts"), run_dates)).where("run is not null")
+    # 00:00 UTC of each date, as microseconds and as a time without zone.
+    micros = [F.lit((day - dt.date(1970, 1, 1)).days * 86_400_000_000) for day in run_dates]
+    midnights = [F.lit(f"{day} 00:00:00").cast("timestamp_ntz") for day in run_dates]
+    # Changes after the last run drop out behind the window: a filter before it would decode each message again.
+    newest = (versions.withColumn("_at", F.unix_micros("ts"))
+              .withColumn("run", F.coalesce(_first_run(F.col("_at"), micros), F.lit(len(run_dates))))
               .groupBy("id", "run").agg(F.max(F.struct("ts", "msg_offset", "is_deleted", "name", "email")).alias("_v"))
-              .withColumn("_v", F.max("_v").over(_running(["id"]))))
+              .withColumn("_v", F.max("_v").over(_running(["id"]))).where(F.col("run") < len(run_dates)))
     customers = (_spread(newest, ["id"], len(run_dates)).where("_v.is_deleted = 0")
                  .select("run", F.col("id").alias("user_id"), F.col("_v.name").alias("user_name"), "_v.email"))
 
-    seen = F.when(F.col("signal_time").isNull(), 0).otherwise(_first_run(_utc_micros(F.col("signal_time")), run_dates))
+    seen = F.when(F.col("signal_time").isNull(), 0).otherwise(_first_run(F.col("signal_time"), midnights))
     sums = signal_sums(readings.where("user_id is not null").withColumn("run", seen).where("run is not null"),
                        [*MART_KEYS, "run"])
     running = _running(MART_KEYS)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from limbstat.functions.text import fixed_point_text, iso_timestamp, plain_decimal_text
-from limbstat.operators import activity, cdc, ingest, reports
+from limbstat.operators import activity, cdc, history, ingest, reports
 from limbstat.operators import mart as mart_ops
 from limbstat.operators.serial import number_rows
 from limbstat.schemas import CRM, SIGNALS
@@ -307,3 +307,11 @@ def test_months_of_use_are_one_row_a_year(spark):
     use = activity.use_retention(readings, spark.createDataFrame([(7,), (7,), (9,)], "id int")).collect()
     assert sorted((r.months_since, r.customers, r.active, r.stopped) for r in use) == [
         (k, 1, int(k in (0, 1, 3, 12)), 0) for k in range(13)]
+
+
+def test_history_decodes_each_message_once(spark):
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+    versions = cdc.decode_change_messages(spark.createDataFrame([], "msg_offset long, value string"))
+    runs = [dt.date(2024, month, 1) for month in range(1, 13)]
+    marts = history.mart_on_dates(versions, spark.createDataFrame([], SIGNALS), runs)
+    assert parses(marts) == parses(versions)
