@@ -51,13 +51,6 @@ def signal_statements(readings: DataFrame) -> DataFrame:
                                           F.lit(");")).alias("statement"))
 
 
-def _copy_into(whole: str, start: int, piece: str) -> None:
-    """Copy the file ``piece`` into the file ``whole`` from byte ``start`` on."""
-    with open(piece, "rb") as source, open(os.open(whole, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as target:
-        target.seek(start)
-        shutil.copyfileobj(source, target, 1 << 20)
-
-
 def write_script(statements: DataFrame, path: str) -> None:
     """Write the statements as one text file at ``path``, one per line.
 
@@ -85,7 +78,14 @@ def write_script(statements: DataFrame, path: str) -> None:
         starts = accumulate((size for _, size in written), initial=0)
         places = [(start, f"{folder.getPath()}/pieces/{name}") for start, (name, _) in zip(starts, written)]
         target = f"{folder.getPath()}/whole"
-        spark.sparkContext.parallelize(places, len(places)).foreach(lambda place: _copy_into(target, *place))
+
+        # Defined here, so that tasks get it from Spark and need not have this package.
+        def copy_piece(place: tuple[int, str]) -> None:
+            with open(place[1], "rb") as piece, open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as out:
+                out.seek(place[0])
+                shutil.copyfileobj(piece, out, 1 << 20)
+
+        spark.sparkContext.parallelize(places, len(places)).foreach(copy_piece)
     else:
         first, *others = [paths(f"{own}/pieces/{name}") for name, _ in written]
         if others:
