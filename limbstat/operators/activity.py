@@ -121,26 +121,32 @@ def session_cells(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
                  F.count(F.lit(1)).alias("readings"), F.collect_set("muscle_group").alias("groups")))
 
 
-def sessions_of_cells(cells: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Usage sessions from cells: a cell continues the session before it when
-    it starts within the gap of that session's last reading."""
-    per_user = Window.partitionBy("user_id").orderBy("cell")
-    silence = micros_between(F.lag("last_time").over(per_user), F.col("first_time"))
-    starts = F.when(silence <= gap_minutes * _MICROS_PER_MINUTE, 0).otherwise(1)
-    numbered = cells.withColumn("starts", starts).withColumn(
+def join_parts(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Whole sessions from parts of them, such as cells and earlier sessions, with the
+    columns of a part. Parts may overlap: one continues the session before it when it
+    starts within the gap of the latest reading up to there."""
+    per_user = Window.partitionBy("user_id").orderBy("first_time")
+    latest = F.max("last_time").over(per_user.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first_time") <= latest + F.make_dt_interval(mins=F.lit(gap_minutes))
+    numbered = parts.withColumn("starts", F.when(continues, 0).otherwise(1)).withColumn(
         "session_no", F.sum("starts").over(per_user.rowsBetween(Window.unboundedPreceding, 0)))
     return (numbered.groupBy("user_id", "session_no")
-            .agg(F.min("first_time").alias("session_start"), F.max("last_time").alias("session_end"),
+            .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
                  F.sum("readings").alias("readings"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("groups")))).cast("long")
-                 .alias("muscle_groups"))
+                 F.array_distinct(F.flatten(F.collect_list("groups"))).alias("groups"))
             .drop("session_no"))
 
 
+def session_rows(joined: DataFrame) -> DataFrame:
+    """Whole sessions as reported, with the number of muscle groups instead of their names."""
+    return joined.select("user_id", F.col("first_time").alias("session_start"), F.col("last_time").alias("session_end"),
+                         "readings", F.size("groups").cast("long").alias("muscle_groups"))
+
+
 def sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Usage sessions per user: a new session starts at the first reading and
     after any silence longer than ``gap_minutes``."""
-    return sessions_of_cells(session_cells(readings, gap_minutes), gap_minutes)
+    return session_rows(join_parts(session_cells(readings, gap_minutes).drop("cell"), gap_minutes))
 
 
 def years_of_use(readings: DataFrame) -> DataFrame:

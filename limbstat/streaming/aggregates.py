@@ -1,12 +1,15 @@
 """Streaming aggregates kept exact and current: the signal mart, hourly signal
 windows and usage sessions.
 
-All use Spark's stateful streaming aggregation without a watermark, so a late
-reading still updates its group and nothing is dropped; the state lives in the
-checkpoint and survives restarts. The queries run in update mode: a micro-batch
-logs the full current values of the groups it touched and nothing else, so its
-cost does not grow with the history. Readers take each group's newest version,
-and ``compact_groups`` folds the log so that reading stays cheap."""
+None has a watermark, so a late reading still updates its group and nothing is
+dropped; the state lives in the checkpoint and survives restarts.
+
+The mart and the windows use Spark's stateful streaming aggregation in update
+mode: a micro-batch logs the full current values of the groups it touched and
+nothing else, so its cost does not grow with the history. Readers take each
+group's newest version, and ``compact_groups`` folds the log so that reading
+stays cheap. Sessions have no fixed key, as a late reading may join two of them,
+so each micro-batch joins its readings to the whole sessions kept so far."""
 
 from __future__ import annotations
 
@@ -24,7 +27,7 @@ from limbstat.streaming.store import (batch_path, compacted_path, finished_batch
                                       read_versions, write_batch)
 
 WINDOW_KEYS = ["window_start", "prosthesis_type", "muscle_group"]
-CELL_KEYS = ["user_id", "cell"]
+CELL_KEYS = ["user_id", "cell"]  # for stores that log session cells
 
 
 def log_groups(groups: DataFrame, store: str, checkpoint: str, available_now: bool = True,
@@ -138,19 +141,33 @@ def read_hourly_windows(spark: SparkSession, store: str) -> DataFrame:
 
 # --- usage sessions -----------------------------------------------------------
 
+def _sessions_so_far(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/sessions"
+
+
+def apply_session_batch(readings: DataFrame, batch_id: int, store: str, checkpoint: str, gap_minutes: int = 30) -> None:
+    """Join a batch's readings to the sessions that the batch before it left, and publish them.
+
+    A replayed batch starts from the same sessions again, so nothing counts twice."""
+    spark = readings.sparkSession
+    kept = _sessions_so_far(checkpoint)
+    parts = activity.session_cells(readings, gap_minutes).drop("cell")
+    earlier = [b for b in finished_batches(spark, kept) if b < batch_id]
+    if earlier:
+        parts = parts.unionByName(spark.read.schema(parts.schema).parquet(batch_path(kept, earlier[-1])))
+    write_batch(activity.join_parts(parts, gap_minutes), kept, batch_id)
+    joined = spark.read.schema(parts.schema).parquet(batch_path(kept, batch_id))
+    write_batch(activity.session_rows(joined), _published(store), batch_id)
+
+
 def start_sessions(readings: DataFrame, store: str, checkpoint: str, gap_minutes: int = 30,
                    available_now: bool = True) -> StreamingQuery:
     """Keep usage sessions current and publish all of them after each batch, for
-    :func:`read_published`. They are put together from cells, so a late reading
-    may extend, merge or add sessions."""
-    return log_groups(activity.session_cells(readings, gap_minutes), store, checkpoint, available_now,
-                      lambda spark: read_sessions(spark, store, gap_minutes))
-
-
-def read_sessions(spark: SparkSession, store: str, gap_minutes: int = 30) -> DataFrame:
-    """Usage sessions over every reading seen so far, for the gap the stream was started with."""
-    like = activity.session_cells(_no_readings(spark), gap_minutes)
-    return activity.sessions_of_cells(newest_groups(spark, store, like, CELL_KEYS), gap_minutes)
+    :func:`read_published`. The sessions so far are kept in the checkpoint; a late
+    reading, however old, may extend, join or add sessions."""
+    return (readings.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, batch_id: apply_session_batch(df, batch_id, store, checkpoint, gap_minutes))
+            .trigger(availableNow=available_now).start())
 
 
 # Hourly windows over the whole signal table, as SQL.

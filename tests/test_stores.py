@@ -94,3 +94,27 @@ def test_only_finished_batches_are_read(spark, tmp_path):
     os.remove(f"{store}/batch_id=8/_SUCCESS")
     assert {r["batch_id"] for r in read_batches(spark, store, rows.schema).collect()} == {7}
     assert read_batches(spark, store, rows.schema, after=7).count() == 0
+
+
+def test_late_and_replayed_readings_join_sessions_once(spark, tmp_path):
+    store, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
+
+    def arrive(batch_id, *readings):
+        """Made-up readings of one user, as (minute of the day, muscle group)."""
+        rows = spark.createDataFrame([(m, g) for m, g in readings], "minute int, muscle_group string")
+        aggregates.apply_session_batch(rows.selectExpr(
+            "1 as user_id", "muscle_group", "timestamp_ntz'2024-05-01 00:00:00' + make_dt_interval(0, 0, minute) as signal_time"),
+            batch_id, store, checkpoint)
+        found = aggregates.read_published(spark, store).selectExpr(
+            "hour(session_start) * 60 + minute(session_start)", "hour(session_end) * 60 + minute(session_end)",
+            "readings", "muscle_groups").collect()
+        return sorted(tuple(r) for r in found)
+
+    assert arrive(0, (600, "biceps"), (660, "biceps"), (800, None)) == [(600, 600, 1, 1), (660, 660, 1, 1), (800, 800, 1, 0)]
+    joined = [(600, 660, 3, 2), (800, 800, 1, 0), (831, 831, 1, 1)]
+    assert arrive(1, (630, "triceps"), (831, "biceps")) == joined
+    assert arrive(1, (630, "triceps"), (831, "biceps")) == joined
+    # A reading within a long session, and one that is exactly the gap away from it.
+    assert arrive(2, (610, "biceps"), (690, "deltoid")) == [(600, 690, 5, 3), *joined[1:]]
+    # Only whole sessions are kept for the next batch, however many readings they hold.
+    assert spark.read.parquet(f"{checkpoint}/sessions/batch_id=2").count() == 3
