@@ -62,8 +62,8 @@ def rejected_files(problems: DataFrame) -> DataFrame:
     return problems.groupBy("file_name").agg(F.count(F.lit(1)).alias("problems"))
 
 
-def accepted_lines(lines: DataFrame, problems: DataFrame) -> DataFrame:
-    return lines.join(rejected_files(problems).select("file_name"), "file_name", "left_anti")
+def accepted_lines(lines: DataFrame, rejected: DataFrame) -> DataFrame:
+    return lines.join(rejected.select("file_name"), "file_name", "left_anti")
 
 
 def conform_crm(lines: DataFrame) -> DataFrame:
@@ -76,28 +76,32 @@ def conform_crm(lines: DataFrame) -> DataFrame:
 
 def load_crm_lines(lines: DataFrame) -> DataFrame:
     """The typed rows of every CRM file without a malformed id or age."""
-    return conform_crm(accepted_lines(lines, crm_problems(lines)))
+    return conform_crm(accepted_lines(lines, rejected_files(crm_problems(lines))))
 
 
-def conform_signals(lines: DataFrame) -> DataFrame:
-    """Signal lines typed strictly; empty values become NULL."""
+def conform_signals(lines: DataFrame, *keep: str) -> DataFrame:
+    """Signal lines typed strictly, with the columns ``keep`` as they are; empty values become NULL."""
     def nz(c):
         return F.when(F.col(c) != "", F.col(c))
     return lines.select(
-        "feed_row_id", "file_name",
+        "feed_row_id", "file_name", *keep,
         *[parse_int32_strict(nz(c)).alias(c) if c in SIGNAL_INT_COLUMNS else
           nz(c).alias(c) if c in SIGNAL_TEXT_COLUMNS else
           parse_decimal_strict(nz(c)).alias(c) if c == "signal_amplitude" else
           parse_signal_time(nz(c)).alias(c) for c in SIGNAL_COLUMNS])
 
 
-def load_signal_lines(lines: DataFrame, last_id: int) -> DataFrame:
+def load_signal_lines(lines: DataFrame, last_id: int, rejected: DataFrame | None = None) -> DataFrame:
     """Typed rows of every accepted signal file, numbered after ``last_id`` in
-    (file_name, feed_row_id) order, with their file name."""
-    typed = conform_signals(accepted_lines(lines, signal_problems(lines)))
-    numbered = number_rows(typed, [F.col("file_name").asc(), F.col("feed_row_id").asc()],
+    (file_name, feed_row_id) order, with their file name. ``rejected`` holds the
+    files to leave out, for callers that have found them already."""
+    if rejected is None:
+        rejected = rejected_files(signal_problems(lines))
+    accepted = accepted_lines(lines, rejected).select("feed_row_id", "file_name", *SIGNAL_COLUMNS)
+    # Typed last: sorting reads its input more than once, and leaves even shares to type.
+    numbered = number_rows(accepted, [F.col("file_name").asc(), F.col("feed_row_id").asc()],
                            name="id", start=last_id + 1)
-    return numbered.select("feed_row_id", "id", *SIGNAL_COLUMNS, "file_name")
+    return conform_signals(numbered, "id").select("feed_row_id", "id", *SIGNAL_COLUMNS, "file_name")
 
 
 def coerce_signals(lines: DataFrame) -> DataFrame:

@@ -37,11 +37,11 @@ def _last_ids(store: str) -> str:
 
 def apply_batch(lines: DataFrame, batch_id: int, store: str, first_id_after: int) -> None:
     spark = lines.sparkSession
-    problems = ingest.signal_problems(lines)
-    write_batch(ingest.rejected_files(problems), _rejected(store), batch_id)
+    write_batch(ingest.rejected_files(ingest.signal_problems(lines)), _rejected(store), batch_id)
+    rejected = spark.read.parquet(batch_path(_rejected(store), batch_id))
     earlier = read_batches(spark, _last_ids(store), LAST_ID).where(F.col("batch_id") < batch_id)
     last = max(first_id_after, earlier.agg(F.max("last_id")).first()[0] or 0)
-    write_batch(ingest.load_signal_lines(lines, last).drop("file_name"), _loaded(store), batch_id)
+    write_batch(ingest.load_signal_lines(lines, last, rejected).drop("file_name"), _loaded(store), batch_id)
     written = spark.read.parquet(batch_path(_loaded(store), batch_id))
     write_batch(written.agg(F.max("id").alias("last_id")), _last_ids(store), batch_id)
 
